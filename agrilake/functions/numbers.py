@@ -82,11 +82,11 @@ def json_number_or_null(c) -> Column:
 
 
 def sorted_json_object(cols: list[str]) -> Column:
-    """JSON object of numeric columns with sorted keys and ', ' / ': ' separators."""
-    parts = []
-    for i, name in enumerate(sorted(cols)):
-        prefix = "{" if i == 0 else ", "
-        parts.append(F.lit(f'{prefix}"{name}": '))
-        parts.append(json_number_or_null(name))
-    parts.append(F.lit("}"))
-    return F.concat(*parts)
+    """JSON object of numeric columns with sorted keys and ', ' / ': ' separators.
+
+    The number formatter is written once inside a lambda over (name, value)
+    pairs, so the generated code does not grow with the number of columns.
+    """
+    pairs = F.array(*[F.struct(F.lit(n).alias("k"), F.col(n).cast("double").alias("v")) for n in sorted(cols)])
+    items = F.transform(pairs, lambda e: F.concat(F.lit('"'), e["k"], F.lit('": '), json_number_or_null(e["v"])))
+    return F.concat(F.lit("{"), F.array_join(items, ", "), F.lit("}"))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from agrilake.functions.dates import PRICE_DATE_FORMATS, parse_date
-from agrilake.functions.numbers import json_measure, plain_decimal, weather_measure
+from agrilake.functions.numbers import json_measure, plain_decimal
 from agrilake.functions.text import clean_text, place_key, utrim
 from agrilake.sources.records import is_json_string
 
@@ -116,22 +116,34 @@ def typed_trades(records: DataFrame) -> DataFrame:
 
 
 def typed_weather(elements: DataFrame) -> DataFrame:
-    """Typed daily weather: the date before 'T' and 16 measures; flags per the raw element."""
-    cols = {m: weather_measure(_field(m)) for m in WEATHER_MEASURES}
-    d = F.substring_index(utrim(_field("date")), "T", 1)
+    """Typed daily weather: the date before 'T' and 16 measures; flags per the raw element.
+
+    Measures are read in one lambda over the measure names, so the generated
+    code stays small however many measures a feed carries.
+    """
+    names = F.array(*[F.lit(m) for m in WEATHER_MEASURES])
+    fields = F.col("fields")
+
+    def read(n):
+        v = fields[n]
+        d = v.try_cast("double")
+        return F.struct(
+            F.map_contains_key(fields, n).alias("present"),
+            F.when(~F.isnan(d), d).alias("value"),
+        )
+
+    parsed = elements.withColumn("__m", F.transform(names, read))
+    cols = {m: F.get(F.col("__m"), i)["value"] for i, m in enumerate(WEATHER_MEASURES)}
+    d = F.substring_index(utrim(fields["date"]), "T", 1)
     cols["date"] = F.try_to_date(d, "yyyy-MM-dd")
-    absent = [_absent(m) for m in WEATHER_MEASURES]
-    nullish = [
-        (~_absent(m)) & (_field(m).isNull() | F.isnan((F.regexp_replace(_field(m), '"', "")).try_cast("double")))
-        for m in WEATHER_MEASURES
-    ]
-    nullish = [F.coalesce(n, F.lit(False)) for n in nullish]
+    absent = F.size(F.filter("__m", lambda e: ~e["present"]))
+    nullish = F.size(F.filter("__m", lambda e: e["present"] & e["value"].isNull()))
     flags = {
-        "is_complete": _count(absent) == 0,
-        "has_nulls": _count(nullish) > 0,
-        "null_field_count": _count(absent + nullish),
+        "is_complete": absent == 0,
+        "has_nulls": nullish > 0,
+        "null_field_count": (absent + nullish).cast("int"),
     }
-    return elements.withColumns(cols).withColumns(flags)
+    return parsed.withColumns(cols).withColumns(flags).drop("__m")
 
 
 def typed_futures(rows: DataFrame) -> DataFrame:
