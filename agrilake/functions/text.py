@@ -12,6 +12,12 @@ from pyspark.sql import functions as F
 # Unicode white space (Java's Unicode-aware \s) plus the ASCII file and group
 # separators, which Python's str.strip() also removes.
 _WS = r"[\s\x1c-\x1f]"
+# The same characters listed out, for set-based trimming without a regex.
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def col_of(c) -> Column:
@@ -20,7 +26,7 @@ def col_of(c) -> Column:
 
 def utrim(c) -> Column:
     """Trim Unicode white space from both ends (Spark's trim strips only spaces)."""
-    return F.regexp_replace(col_of(c), rf"(?U)^{_WS}+|{_WS}+$", "")
+    return F.btrim(col_of(c), F.lit(WHITESPACE_CHARS))
 
 
 def clean_text(c) -> Column:

@@ -73,15 +73,21 @@ def price_records(lines: DataFrame) -> DataFrame:
     Columns: file_path, landed_at, line_no, source_row_number, record (the
     trimmed line) and fields (its string map).
     """
-    t = trimmed_line("line")
-    recs = (
-        lines.select("file_path", "landed_at", "line_no", t.alias("record"))
-        .withColumn("fields", parse_object("record"))
-        .filter(F.col("fields").isNotNull())
-    )
+    recs = objects_of(lines.select("file_path", "landed_at", "line_no", trimmed_line("line").alias("record")), "record")
     return number_records(recs, ["file_path", "landed_at"], "line_no", "source_row_number")
 
 
+def objects_of(df: DataFrame, text_col: str) -> DataFrame:
+    """Rows whose text is a JSON object, with its map in `fields` (each text parsed once).
+
+    The parse result is exploded from a one-element array rather than
+    filtered, so the optimizer cannot copy the parse into a pushed-down
+    filter and run it twice.
+    """
+    one = F.filter(F.array(parse_object(F.col(text_col))), lambda m: m.isNotNull())
+    return df.select("*", F.explode(one).alias("fields"))
+
+
 def files_without_records(lines: DataFrame, records: DataFrame) -> DataFrame:
     """Files (file_path, landed_at) of `lines` that yielded no record."""
     files = lines.select("file_path", "landed_at").distinct()
@@ -106,19 +112,15 @@ def trade_records(lines: DataFrame) -> DataFrame:
     exploded = base.select(
         "file_path", "landed_at", "line_no", F.posexplode(elements).alias("record_index", "__e")
     )
-    return (
-        exploded.withColumn("fields", parse_object(utrim(F.col("__e"))))
-        .filter(F.col("fields").isNotNull())
-        .select("file_path", "landed_at", "line_no", F.col("record_index").cast("int"), "fields", F.col("__e").alias("record"))
+    return objects_of(exploded.withColumn("__e", utrim(F.col("__e"))), "__e").select(
+        "file_path", "landed_at", "line_no", F.col("record_index").cast("int"), "fields", F.col("__e").alias("record")
     )
 
 
 def weather_elements(files: DataFrame) -> DataFrame:
     """One row per object element of each weather content array, numbered from 1."""
     arr = parse_array(trimmed_line("content"))
-    return (
-        files.select("file_path", "landed_at", F.posexplode(arr).alias("__pos", "__e"))
-        .withColumn("fields", parse_object(utrim(F.col("__e"))))
-        .filter(F.col("fields").isNotNull())
-        .select("file_path", "landed_at", (F.col("__pos") + 1).cast("int").alias("source_row_number"), "fields")
+    ex = files.select("file_path", "landed_at", F.posexplode(arr).alias("__pos", "__e"))
+    return objects_of(ex.withColumn("__e", utrim(F.col("__e"))), "__e").select(
+        "file_path", "landed_at", (F.col("__pos") + 1).cast("int").alias("source_row_number"), "fields"
     )

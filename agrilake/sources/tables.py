@@ -47,7 +47,20 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     path = f"{root.rstrip('/')}/{name}.parquet"
     schema = SCHEMAS.get(name)
     reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(path)
+    return spread(reader.parquet(path))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that arrives in fewer splits than the cluster has cores.
+
+    A large table is read in many splits and is left alone; a small one held
+    in a single row group would otherwise run every row-local step in one
+    task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def empty(spark: SparkSession, schema: T.StructType) -> DataFrame:
