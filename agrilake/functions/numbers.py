@@ -64,7 +64,7 @@ def py_float_text(c) -> Column:
         mant_py,
         F.lit("e"),
         F.when(expo < 0, "-").otherwise("+"),
-        F.lpad(F.abs(expo).cast("string"), 2, "0"),
+        F.when(F.abs(expo) < 10, F.concat(F.lit("0"), F.abs(expo).cast("string"))).otherwise(F.abs(expo).cast("string")),
     )
     has_exp = java.contains("E")
     return (

@@ -8,12 +8,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 LOCAL_TZ = "Asia/Kolkata"
-_EPOCH = F.lit(_dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
+
+
+def _epoch() -> F.Column:
+    return F.lit(_dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
 
 
 def local_date_of_epoch(seconds, tz: str = LOCAL_TZ) -> F.Column:
     """Calendar date in `tz` of a UTC epoch second (independent of the session time zone)."""
-    utc_wall = F.timestamp_add("SECOND", seconds, _EPOCH)
+    utc_wall = F.timestamp_add("SECOND", seconds, _epoch())
     return F.to_date(F.convert_timezone(F.lit("UTC"), F.lit(tz), utc_wall))
 
 
