@@ -18,7 +18,8 @@ from agrilake.functions.dates import ymd
 from agrilake.functions.hashing import sha256_hex
 from agrilake.operators.quality import assert_unique
 from agrilake.plans import silver
-from agrilake.plans.common import DEFAULT_RUN_TS, cut_lineage, work_dir
+from agrilake.plans.common import DEFAULT_RUN_TS, work_dir
+from agrilake.plans.layers import stored
 
 FEATURE_VERSION = "v1"
 
@@ -92,9 +93,18 @@ FEATURE_COLUMNS = [
 
 def feature_rows(spark: SparkSession, root: str, feature_version: str = FEATURE_VERSION,
                  upstream_silver_version: str = silver.CLEANING_VERSION, run_ts=DEFAULT_RUN_TS) -> DataFrame:
-    """The gold feature rows (not written)."""
-    lab = labels(cut_lineage(silver.clean_prices_daily(spark, root)))
-    wf = weather_features(cut_lineage(silver.clean_weather_daily(spark, root)))
+    """The gold feature rows (not written), stored once per session for their default settings."""
+    def build():
+        return _feature_rows(spark, root, feature_version, upstream_silver_version, run_ts)
+
+    if (feature_version, upstream_silver_version, run_ts) == (FEATURE_VERSION, silver.CLEANING_VERSION, DEFAULT_RUN_TS):
+        return stored(spark, root, "gold_features", silver.WEATHER_INPUTS, build)
+    return build()
+
+
+def _feature_rows(spark, root, feature_version, upstream_silver_version, run_ts) -> DataFrame:
+    lab = labels(silver.clean_prices_daily(spark, root))
+    wf = weather_features(silver.clean_weather_daily(spark, root))
     lineage = json.dumps(
         {
             "agmarknet_silver_prices_daily": upstream_silver_version,

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from agrilake.operators import dimensions as dims
 from agrilake.plans import prices
 from agrilake.plans.common import work_dir
+from agrilake.plans.layers import stored
 from agrilake.sources.tables import read_table
 
 
@@ -36,7 +37,10 @@ def resolve_locations(spark: SparkSession, root: str) -> DataFrame:
 
 def build_market_master(spark: SparkSession, root: str, out: str | None = None, write: bool = False) -> DataFrame:
     """The market dimension: one row per normalised market with a stable id."""
-    master = dims.market_master(resolve_locations(spark, root)).select("market_id", "market_name", "state", "district", "lat", "lon")
+    master = stored(
+        spark, root, "market_master", ["price_lines", "geocode_candidates"],
+        lambda: dims.market_master(resolve_locations(spark, root)).select("market_id", "market_name", "state", "district", "lat", "lon"),
+    )
     if write:
         path = out or work_dir(spark, "market_master")
         master.write.mode("overwrite").parquet(path)

@@ -20,6 +20,7 @@ from agrilake.operators import registration as reg
 from agrilake.operators.parsing import PRICE_MEASURES, PRICE_RAW_FIELDS, raw_price_fields, typed_prices
 from agrilake.operators.versioning import key_window, version_rows, versions_newest_first, with_key
 from agrilake.plans.common import DEFAULT_RUN_ID, DEFAULT_RUN_TS, work_dir
+from agrilake.plans.layers import stored
 from agrilake.sources.landed import FILE_KEY
 from agrilake.sources.records import files_without_records, is_json_string, price_records
 from agrilake.sources.tables import read_table
@@ -139,8 +140,14 @@ def identify_price_rows(spark: SparkSession, root: str) -> DataFrame:
 def version_price_rows(spark: SparkSession, root: str, history: DataFrame | None = None,
                        run_id: str = DEFAULT_RUN_ID, run_ts=DEFAULT_RUN_TS) -> DataFrame:
     """The type-2 price history after applying every registered file once."""
-    ann = price_history(price_lines(spark, root), run_id, run_ts, history)
-    return ann.filter(F.col("outcome") != "skipped").select(*HISTORY_COLUMNS)
+
+    def build():
+        ann = price_history(price_lines(spark, root), run_id, run_ts, history)
+        return ann.filter(F.col("outcome") != "skipped").select(*HISTORY_COLUMNS)
+
+    if history is None and run_id == DEFAULT_RUN_ID and run_ts == DEFAULT_RUN_TS:
+        return stored(spark, root, "bronze_price_history", ["price_lines"], build)
+    return build()
 
 
 LATEST_COLUMNS = [*PRICE_KEY, "row_id", "version", "modal_price", "min_price", "max_price", "arrivals"]

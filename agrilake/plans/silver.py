@@ -14,7 +14,11 @@ from agrilake.plans import futures as fut
 from agrilake.plans import markets as mk
 from agrilake.plans import prices, trades
 from agrilake.plans import weather as wx
-from agrilake.plans.common import cut_lineage, work_dir
+from agrilake.plans.common import work_dir
+from agrilake.plans.layers import stored
+
+WEATHER_INPUTS = ["price_lines", "geocode_candidates", "weather_files"]
+PRICE_INPUTS = ["price_lines", "geocode_candidates"]
 
 CLEANING_VERSION = "v1"
 
@@ -32,9 +36,9 @@ def map_weather_to_markets(spark: SparkSession, root: str, max_km: float = 25.0)
 
 
 def _merged(spark: SparkSession, root: str) -> DataFrame:
-    latest = cut_lineage(wx.latest_weather(spark, root))
+    latest = wx.latest_weather(spark, root)
     conv = S.silver_units(latest)
-    master = cut_lineage(mk.build_market_master(spark, root))
+    master = mk.build_market_master(spark, root)
     mapping = S.map_to_markets(master, weather_locations(latest))
     j = conv.join(
         mapping.select("market_id", F.col("lat").alias("map_lat"), F.col("lon").alias("map_lon")),
@@ -54,8 +58,11 @@ def merge_weather_by_median(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _filled(spark: SparkSession, root: str) -> DataFrame:
-    merged = _merged(spark, root)
-    return S.fill_short_gaps(merged, "market_id", "date", S.LINEAR_MEASURES, [S.DIRECTION], counted=S.SILVER_MEASURES)
+    def build():
+        merged = _merged(spark, root)
+        return S.fill_short_gaps(merged, "market_id", "date", S.LINEAR_MEASURES, [S.DIRECTION], counted=S.SILVER_MEASURES)
+
+    return stored(spark, root, "weather_filled", WEATHER_INPUTS, build)
 
 
 def fill_short_gaps(spark: SparkSession, root: str) -> DataFrame:
@@ -67,7 +74,7 @@ def fill_short_gaps(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _flagged(spark: SparkSession, root: str) -> DataFrame:
-    return S.weather_quality(cut_lineage(_filled(spark, root)))
+    return S.weather_quality(_filled(spark, root))
 
 
 def flag_weather_quality(spark: SparkSession, root: str) -> DataFrame:
@@ -77,6 +84,11 @@ def flag_weather_quality(spark: SparkSession, root: str) -> DataFrame:
 
 def weather_daily(spark: SparkSession, root: str, cleaning_version: str = CLEANING_VERSION) -> DataFrame:
     """The silver weather table with every measure (not written)."""
+    return stored(spark, root, f"silver_weather_{cleaning_version}", WEATHER_INPUTS,
+                  lambda: _weather_daily(spark, root, cleaning_version))
+
+
+def _weather_daily(spark: SparkSession, root: str, cleaning_version: str) -> DataFrame:
     f = _flagged(spark, root)
     return f.select(
         sha256_hex(F.concat_ws("|", "market_id", ymd("date"))).alias("weather_id"),
@@ -112,9 +124,11 @@ def clean_weather_daily(spark: SparkSession, root: str, cleaning_version: str =
 
 
 def _long(spark: SparkSession, root: str, exact: bool = True) -> DataFrame:
-    hist = prices.version_price_rows(spark, root)
-    latest = hist.filter("is_latest")
-    return S.prices_long(latest, cut_lineage(mk.build_market_master(spark, root)), exact=exact)
+    def build():
+        latest = prices.version_price_rows(spark, root).filter("is_latest")
+        return S.prices_long(latest, mk.build_market_master(spark, root), exact=exact)
+
+    return stored(spark, root, f"prices_long_{'exact' if exact else 'approx'}", PRICE_INPUTS, build)
 
 
 LONG_COLUMNS = ["price_id", "market_id", "crop_id", "date_utc", "price_type", "price_value", "unit", "source"]
@@ -132,14 +146,16 @@ def approx_price_medians(spark: SparkSession, root: str) -> DataFrame:
 
 def clean_prices_daily(spark: SparkSession, root: str, out: str | None = None, write: bool = False) -> DataFrame:
     """The silver daily price table, with the landing time of its newest source file."""
-    lines = prices.price_lines(spark, root)
-    landed = lines.select("file_path", "landed_at").distinct()
-    files = prices.registered_files(lines).join(landed, ["file_path", "landed_at"]).select("file_id", "landed_at")
-    long = _long(spark, root)
-    ts = long.select("price_id", F.explode("__files").alias("file_id")).join(files, "file_id").groupBy("price_id").agg(
-        F.max("landed_at").alias("source_ts")
-    )
-    daily = long.join(ts, "price_id", "left").select(*LONG_COLUMNS, "source_ts")
+    def build():
+        lines = prices.price_lines(spark, root)
+        files = prices.registered_files(lines).select("file_id", "landed_at")
+        long = _long(spark, root)
+        ts = long.select("price_id", F.explode("__files").alias("file_id")).join(files, "file_id").groupBy("price_id").agg(
+            F.max("landed_at").alias("source_ts")
+        )
+        return long.join(ts, "price_id", "left").select(*LONG_COLUMNS, "source_ts")
+
+    daily = stored(spark, root, "silver_prices_daily", PRICE_INPUTS, build)
     if write:
         path = out or work_dir(spark, "silver_prices_daily")
         daily.write.mode("overwrite").parquet(path)

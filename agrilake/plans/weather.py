@@ -13,6 +13,7 @@ from agrilake.operators import registration as reg
 from agrilake.operators.parsing import WEATHER_MEASURES, typed_weather
 from agrilake.operators.versioning import version_rows
 from agrilake.plans.common import DEFAULT_RUN_ID, DEFAULT_RUN_TS, work_dir
+from agrilake.plans.layers import stored
 from agrilake.sources.records import weather_elements
 from agrilake.sources.tables import read_table
 
@@ -89,8 +90,12 @@ def weather_history(landings: DataFrame, history: DataFrame | None = None, run_i
 
 def weather_versions(spark: SparkSession, root: str) -> DataFrame:
     """The full bronze weather history with all 16 measures."""
-    ann = weather_history(weather_files(spark, root))
-    return ann.filter(F.col("outcome") != "skipped").select(*HISTORY_COLUMNS)
+
+    def build():
+        ann = weather_history(weather_files(spark, root))
+        return ann.filter(F.col("outcome") != "skipped").select(*HISTORY_COLUMNS)
+
+    return stored(spark, root, "bronze_weather_history", ["weather_files"], build)
 
 
 def version_weather_rows(spark: SparkSession, root: str) -> DataFrame:
