@@ -12,6 +12,19 @@ from agrilake.operators.parsing import typed_futures
 from agrilake.plans.common import DEFAULT_RUN_ID, DEFAULT_RUN_TS
 from agrilake.sources.tables import read_table
 
+# Reference SQL (DuckDB) for the sorted distinct symbols of each archive's chosen sheet.
+DISTINCT_FUTURES_SYMBOLS_SQL = """
+WITH chosen AS (
+    SELECT file_path, min(member) AS member FROM futures_rows
+    WHERE starts_with(member, 'BhavCopy_NCD_CO') AND ends_with(member, '.xls')
+    GROUP BY file_path
+)
+SELECT DISTINCT upper(trim(tckr_symb)) AS symbol
+FROM futures_rows JOIN chosen USING (file_path, member)
+WHERE tckr_symb IS NOT NULL AND upper(trim(tckr_symb)) <> ''
+ORDER BY symbol
+"""
+
 
 def futures_rows(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "futures_rows")

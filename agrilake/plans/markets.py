@@ -11,6 +11,26 @@ from agrilake.plans.common import work_dir
 from agrilake.plans.layers import stored
 from agrilake.sources.tables import read_table
 
+# Reference SQL (DuckDB, tables as views under their names) for the APMC directory.
+FLATTENED_APMC_DIRECTORY_SQL = """
+SELECT DISTINCT state_id, state_name, trim(a) AS apmc_name
+FROM apmc_states, unnest(apmc_names) AS t(a)
+WHERE trim(a) <> ''
+"""
+
+# Reference SQL for the best geocoder candidate per query.
+BEST_GEOCODE_SQL = """
+SELECT query, position, display_name AS resolved_name,
+       TRY_CAST(lat AS DOUBLE) AS latitude, TRY_CAST(lon AS DOUBLE) AS longitude,
+       address.country_code AS country_code, place_class, place_type, importance
+FROM geocode_candidates
+QUALIFY row_number() OVER (
+    PARTITION BY query
+    ORDER BY CASE WHEN address.country_code = 'in' THEN 0 ELSE 1 END,
+             coalesce(importance, 0) DESC, position, display_name NULLS LAST, lat NULLS LAST, lon NULLS LAST
+) = 1
+"""
+
 
 def flatten_apmc_directory(spark: SparkSession, root: str) -> DataFrame:
     """One APMC list across states, each APMC tagged with its state id and name."""

@@ -26,6 +26,22 @@ from agrilake.sources.records import files_without_records, is_json_string, pric
 from agrilake.sources.tables import read_table
 
 PRICE_KEY = ["state_name", "district_name", "market_name", "commodity_name", "variety", "grade", "reported_date"]
+
+# Reference SQL (DuckDB) for the distinct market triples written as non-empty JSON strings.
+DISTINCT_MARKETS_SQL = """
+WITH r AS (
+    SELECT trim(line, ' \t\n\r') AS l FROM price_lines
+    WHERE json_valid(trim(line, ' \t\n\r')) AND json_type(trim(line, ' \t\n\r')) = 'OBJECT'
+)
+SELECT DISTINCT json_extract_string(l, '$.state_name') AS state_name,
+       json_extract_string(l, '$.district_name') AS district_name,
+       json_extract_string(l, '$.market_name') AS market_name
+FROM r
+WHERE json_type(l, '$.state_name') = 'VARCHAR' AND json_type(l, '$.district_name') = 'VARCHAR'
+  AND json_type(l, '$.market_name') = 'VARCHAR'
+  AND json_extract_string(l, '$.state_name') <> '' AND json_extract_string(l, '$.district_name') <> ''
+  AND json_extract_string(l, '$.market_name') <> ''
+"""
 ARRIVAL_ORDER = ["landed_at", "file_path", "source_row_number"]
 
 HISTORY_COLUMNS = [
@@ -56,6 +72,17 @@ def typed_records(lines: DataFrame, files: DataFrame | None = None) -> DataFrame
     return typed_prices(records_with_ids(lines, files), PRICE_DATE_FORMATS)
 
 
+def stored_files(spark: SparkSession, root: str) -> DataFrame:
+    """Registered price files of the table under root, stored once per session."""
+    return stored(spark, root, "bronze_price_files", ["price_lines"], lambda: registered_files(price_lines(spark, root)))
+
+
+def stored_records(spark: SparkSession, root: str) -> DataFrame:
+    """Typed price records (accepted and rejected) of the table under root, stored once per session."""
+    return stored(spark, root, "bronze_price_records", ["price_lines"],
+                  lambda: typed_records(price_lines(spark, root), stored_files(spark, root)))
+
+
 def identified(valid: DataFrame) -> DataFrame:
     """Add row_id and record_hash to accepted price records (comparison key columns kept).
 
@@ -94,7 +121,7 @@ def register_price_files(spark: SparkSession, root: str, registry: DataFrame | N
 def explode_price_payloads(spark: SparkSession, root: str) -> DataFrame:
     """One row per record of each registered price file; files without one are 'no_records'."""
     lines = price_lines(spark, root)
-    files = registered_files(lines)
+    files = stored_files(spark, root)
     recs = price_records(lines).join(files.select(*FILE_KEY), FILE_KEY, "left_semi")
     ok = recs.select(*FILE_KEY, "source_row_number", "record", F.lit("ok").alias("status"))
     empty = files_without_records(lines.join(files.select(*FILE_KEY), FILE_KEY, "left_semi"), recs).select(
@@ -115,25 +142,25 @@ PARSED_COLUMNS = [
 
 def parse_price_records(spark: SparkSession, root: str) -> DataFrame:
     """Typed, validated price records with normalised market name and date parts."""
-    typed = typed_records(price_lines(spark, root))
+    typed = stored_records(spark, root)
     return typed.filter(F.col("reject_reason").isNull()).select(*PARSED_COLUMNS)
 
 
 def quarantine_price_records(spark: SparkSession, root: str) -> DataFrame:
     """Rejected price records with file, position, reason and raw text."""
-    typed = typed_records(price_lines(spark, root))
+    typed = stored_records(spark, root)
     return typed.filter(F.col("reject_reason").isNotNull()).select("file_id", "source_row_number", "reject_reason", "record")
 
 
 def flag_price_quality(spark: SparkSession, root: str) -> DataFrame:
     """Null and completeness flags of every price record, judged on the raw record."""
-    typed = typed_records(price_lines(spark, root))
+    typed = stored_records(spark, root)
     return typed.select(*FILE_KEY, "source_row_number", "has_nulls", "is_complete", "null_field_count")
 
 
 def identify_price_rows(spark: SparkSession, root: str) -> DataFrame:
     """Row identity and measure hash of each accepted price record."""
-    typed = typed_records(price_lines(spark, root)).filter(F.col("reject_reason").isNull())
+    typed = stored_records(spark, root).filter(F.col("reject_reason").isNull())
     return identified(typed).select("file_id", "source_row_number", "row_id", "record_hash")
 
 
@@ -146,7 +173,12 @@ def version_price_rows(spark: SparkSession, root: str, history: DataFrame | None
         return ann.filter(F.col("outcome") != "skipped").select(*HISTORY_COLUMNS)
 
     if history is None and run_id == DEFAULT_RUN_ID and run_ts == DEFAULT_RUN_TS:
-        return stored(spark, root, "bronze_price_history", ["price_lines"], build)
+        def from_stored():
+            valid = stored_records(spark, root).filter(F.col("reject_reason").isNull())
+            ann = version_rows(identified(valid), PRICE_KEY, ARRIVAL_ORDER, run_id=run_id, run_ts=run_ts)
+            return ann.filter(F.col("outcome") != "skipped").select(*HISTORY_COLUMNS)
+
+        return stored(spark, root, "bronze_price_history", ["price_lines"], from_stored)
     return build()
 
 
@@ -168,9 +200,8 @@ def price_version_history(spark: SparkSession, root: str) -> DataFrame:
 
 def parse_manifest(spark: SparkSession, root: str) -> DataFrame:
     """Per-file and total counts of inserted, skipped, superseding and rejected records."""
-    lines = price_lines(spark, root)
-    files = registered_files(lines)
-    typed = typed_records(lines, files)
+    files = stored_files(spark, root)
+    typed = stored_records(spark, root)
     ann = version_rows(identified(typed.filter(F.col("reject_reason").isNull())), PRICE_KEY, ARRIVAL_ORDER)
     outcomes = ann.select("file_id", "outcome", "version").unionByName(
         typed.filter(F.col("reject_reason").isNotNull()).select("file_id", F.lit("rejected").alias("outcome"), F.lit(None).cast("int").alias("version"))

@@ -147,8 +147,7 @@ def approx_price_medians(spark: SparkSession, root: str) -> DataFrame:
 def clean_prices_daily(spark: SparkSession, root: str, out: str | None = None, write: bool = False) -> DataFrame:
     """The silver daily price table, with the landing time of its newest source file."""
     def build():
-        lines = prices.price_lines(spark, root)
-        files = prices.registered_files(lines).select("file_id", "landed_at")
+        files = prices.stored_files(spark, root).select("file_id", "landed_at")
         long = _long(spark, root)
         ts = long.select("price_id", F.explode("__files").alias("file_id")).join(files, "file_id").groupBy("price_id").agg(
             F.max("landed_at").alias("source_ts")
