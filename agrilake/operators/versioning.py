@@ -86,36 +86,35 @@ def version_rows(
     w = Window.partitionBy(*kcols).orderBy("__src", *order)
     prev = F.lag(hash_col).over(w)
     marked = both.withColumn("__keep", prev.isNull() | (F.col(hash_col) != prev) | (F.col("__src") == 0))
-    kept = marked.filter("__keep")
-    wk = Window.partitionBy(*kcols).orderBy("__src", *order)
+    # One more pass over the same window: the running count of kept rows gives
+    # the version, the next kept row's id gives superseded_by. Skipped rows stay
+    # in place, so no filter-and-union copies the input plan.
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    after = w.rowsBetween(1, Window.unboundedFollowing)
     wall = Window.partitionBy(*kcols)
     base = F.coalesce(F.max("__v0").over(wall), F.lit(0))
     has_hist = F.max((F.col("__src") == 0).cast("int")).over(wall)
-    nxt = F.lead(id_col).over(wk)
-    versioned = kept.withColumns(
-        {
-            "__version": (base + F.row_number().over(wk) - has_hist).cast("int"),
-            "__next": nxt,
-        }
-    )
+    kept_so_far = F.sum(F.col("__keep").cast("int")).over(upto)
+    nxt = F.first(F.when(F.col("__keep"), F.col(id_col)), ignorenulls=True).over(after)
+    versioned = marked.withColumns({"__version": (base + kept_so_far - has_hist).cast("int"), "__next": nxt})
     is_hist = F.col("__src") == 0
+    keep = F.col("__keep")
     out = versioned.withColumns(
         {
-            "outcome": F.when(is_hist & F.col("__next").isNotNull(), "superseded")
+            "outcome": F.when(~keep, "skipped")
+            .when(is_hist & F.col("__next").isNotNull(), "superseded")
             .when(is_hist, "unchanged")
             .otherwise("inserted"),
-            "version": F.col("__version"),
-            "is_latest": F.col("__next").isNull(),
-            "superseded_by": F.col("__next"),
-            "superseded_at": F.when(F.col("__next").isNotNull(), ts),
-            "created_at": F.when(is_hist, F.col("created_at")).otherwise(ts),
-            "updated_at": F.when(is_hist & F.col("__next").isNull(), F.col("updated_at")).otherwise(ts),
-            "ingest_job_id": F.when(is_hist, F.col("ingest_job_id")).otherwise(F.lit(run_id)),
+            "version": F.when(keep, F.col("__version")),
+            "is_latest": F.when(keep, F.col("__next").isNull()),
+            "superseded_by": F.when(keep, F.col("__next")),
+            "superseded_at": F.when(keep & F.col("__next").isNotNull(), ts),
+            "created_at": F.when(is_hist, F.col("created_at")).when(keep, ts),
+            "updated_at": F.when(is_hist & F.col("__next").isNull(), F.col("updated_at")).when(keep, ts),
+            "ingest_job_id": F.when(is_hist, F.col("ingest_job_id")).when(keep, F.lit(run_id)),
         }
     )
-    skipped = marked.filter(~F.col("__keep")).withColumn("outcome", F.lit("skipped"))
-    drop = ["__keep", "__version", "__next", "__v0", *kcols]
-    return out.drop(*drop).unionByName(skipped.drop(*[c for c in drop if c in skipped.columns]), allowMissingColumns=True)
+    return out.drop("__keep", "__version", "__next", "__v0", *kcols)
 
 
 def history_after(annotated: DataFrame, history: DataFrame | None, keys: list[str]) -> DataFrame:
