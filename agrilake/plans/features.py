@@ -47,19 +47,19 @@ def weather_features(daily: DataFrame, rain_threshold: float = 0.0) -> DataFrame
 
 def weather_lag_features(spark: SparkSession, root: str) -> DataFrame:
     """Mean temperature one and seven calendar days earlier for each market-day."""
-    return weather_features(silver.clean_weather_daily(spark, root)).select("market_id", "date_utc", "temp_lag_1", "temp_lag_7")
+    return weather_features(silver.clean_weather_daily(spark, root, write=False)).select("market_id", "date_utc", "temp_lag_1", "temp_lag_7")
 
 
 def rolling_weather_features(spark: SparkSession, root: str) -> DataFrame:
     """Seven-day rain total and thirty-day temperature mean and spread per market-day."""
-    return weather_features(silver.clean_weather_daily(spark, root)).select(
+    return weather_features(silver.clean_weather_daily(spark, root, write=False)).select(
         "market_id", "date_utc", "precip_cum_7", "temp_roll_30", "temp_std_30"
     )
 
 
 def days_since_rain(spark: SparkSession, root: str, threshold: float = 0.0) -> DataFrame:
     """Days since the latest rainy day on or before each market-day."""
-    return weather_features(silver.clean_weather_daily(spark, root), threshold).select("market_id", "date_utc", "days_since_rain")
+    return weather_features(silver.clean_weather_daily(spark, root, write=False), threshold).select("market_id", "date_utc", "days_since_rain")
 
 
 def seasonal(dates: DataFrame) -> DataFrame:
@@ -70,7 +70,7 @@ def seasonal(dates: DataFrame) -> DataFrame:
 
 def seasonal_features(spark: SparkSession, root: str) -> DataFrame:
     """Day of year with its sine and cosine for each priced day."""
-    return seasonal(silver.clean_prices_daily(spark, root).select("date_utc").distinct())
+    return seasonal(silver.clean_prices_daily(spark, root, write=False).select("date_utc").distinct())
 
 
 def labels(daily_prices: DataFrame, horizon: int = 7) -> DataFrame:
@@ -81,7 +81,7 @@ def labels(daily_prices: DataFrame, horizon: int = 7) -> DataFrame:
 
 def forward_price_label(spark: SparkSession, root: str) -> DataFrame:
     """Seven-day forward change of the modal price, as a fraction, per market, crop and day."""
-    return labels(silver.clean_prices_daily(spark, root))
+    return labels(silver.clean_prices_daily(spark, root, write=False))
 
 
 FEATURE_COLUMNS = [
@@ -103,8 +103,8 @@ def feature_rows(spark: SparkSession, root: str, feature_version: str = FEATURE_
 
 
 def _feature_rows(spark, root, feature_version, upstream_silver_version, run_ts) -> DataFrame:
-    lab = labels(silver.clean_prices_daily(spark, root))
-    wf = weather_features(silver.clean_weather_daily(spark, root))
+    lab = labels(silver.clean_prices_daily(spark, root, write=False))
+    wf = weather_features(silver.clean_weather_daily(spark, root, write=False))
     lineage = json.dumps(
         {
             "agmarknet_silver_prices_daily": upstream_silver_version,

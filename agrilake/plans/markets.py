@@ -32,6 +32,23 @@ QUALIFY row_number() OVER (
 """
 
 
+# Reference SQL (DuckDB) for the geocoder queries of each distinct market; it reuses the
+# distinct-market SQL as its input.
+GEOCODE_QUERIES_SQL = """
+WITH m AS ({distinct_markets}),
+q AS (
+    SELECT state_name, district_name, market_name,
+           trim(concat_ws(' ', nullif(market_name, ''), nullif(district_name, ''), nullif(state_name, ''))) AS base,
+           concat_ws(' ', nullif(trim(district_name), ''), nullif(trim(state_name), '')) AS dist
+    FROM m
+)
+SELECT state_name, district_name, market_name,
+       trim(CASE WHEN contains(lower(base), 'india') THEN base ELSE base || ' India' END) AS name_query,
+       CASE WHEN dist = '' THEN NULL ELSE dist || ' India' END AS district_query
+FROM q
+""".format(distinct_markets=prices.DISTINCT_MARKETS_SQL)
+
+
 def flatten_apmc_directory(spark: SparkSession, root: str) -> DataFrame:
     """One APMC list across states, each APMC tagged with its state id and name."""
     states = read_table(spark, root, "apmc_states")
@@ -55,7 +72,7 @@ def resolve_locations(spark: SparkSession, root: str) -> DataFrame:
     return dims.resolve(geocode_queries(spark, root), best_geocode(spark, root))
 
 
-def build_market_master(spark: SparkSession, root: str, out: str | None = None, write: bool = False) -> DataFrame:
+def build_market_master(spark: SparkSession, root: str, out: str | None = None, write: bool = True) -> DataFrame:
     """The market dimension: one row per normalised market with a stable id."""
     master = stored(
         spark, root, "market_master", ["price_lines", "geocode_candidates"],

@@ -108,7 +108,7 @@ def windows(locations: DataFrame, year: int, mode: str, today: _dt.date) -> Data
 def weather_windows(spark: SparkSession, root: str, year: int = 2024, mode: str = "archive",
                     today: _dt.date = DEFAULT_TODAY) -> DataFrame:
     """Weather request window of every located market."""
-    master = markets.build_market_master(spark, root).filter(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+    master = markets.build_market_master(spark, root, write=False).filter(F.col("lat").isNotNull() & F.col("lon").isNotNull())
     return windows(master, year, mode, today)
 
 

@@ -42,6 +42,24 @@ WHERE json_type(l, '$.state_name') = 'VARCHAR' AND json_type(l, '$.district_name
   AND json_extract_string(l, '$.state_name') <> '' AND json_extract_string(l, '$.district_name') <> ''
   AND json_extract_string(l, '$.market_name') <> ''
 """
+
+# Reference SQL (DuckDB) for the three name styles of every market name written as a JSON string.
+MARKET_NAME_STYLES_SQL = """
+WITH r AS (
+    SELECT trim(line, ' \t\n\r') AS l FROM price_lines
+    WHERE json_valid(trim(line, ' \t\n\r')) AND json_type(trim(line, ' \t\n\r')) = 'OBJECT'
+), n AS (
+    SELECT DISTINCT json_extract_string(l, '$.market_name') AS market_name FROM r
+    WHERE json_type(l, '$.market_name') = 'VARCHAR'
+)
+SELECT market_name,
+       CASE WHEN trim(market_name) = '' THEN NULL
+            ELSE trim(regexp_replace(regexp_replace(lower(trim(market_name)), '[^\p{L}\p{N}_]+', '_', 'g'), '_+', '_', 'g'), '_')
+       END AS place,
+       regexp_replace(regexp_replace(lower(trim(market_name)), '\s+', '_', 'g'), '[^a-z0-9_]', '', 'g') AS slug,
+       regexp_replace(regexp_replace(trim(market_name), '\s+', '_', 'g'), '[^A-Za-z0-9_.\-]', '', 'g') AS filename
+FROM n
+"""
 ARRIVAL_ORDER = ["landed_at", "file_path", "source_row_number"]
 
 HISTORY_COLUMNS = [
@@ -305,4 +323,9 @@ def write_layer_shards(spark: SparkSession, root: str, out: str | None = None) -
     hist = version_price_rows(spark, root).withColumns({"year": F.year("reported_date"), "month": F.month("reported_date")})
     out = out or work_dir(spark, "bronze_price_rows")
     written = write_layer(hist, out, ["year", "month"], sort_by=["market_name", "row_id"], view="agmarknet_bronze_rows")
+    from agrilake.plans import weather as wx
+
+    wx.version_weather_rows(spark, root).select("row_id", "lat", "lon", "date", "version", "is_latest").createOrReplaceTempView(
+        "openmeteo_bronze_rows_narrow"
+    )
     return written.groupBy("year", "month").agg(F.count(F.lit(1)).alias("rows"))

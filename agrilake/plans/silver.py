@@ -30,7 +30,7 @@ def weather_locations(latest: DataFrame) -> DataFrame:
 
 def map_weather_to_markets(spark: SparkSession, root: str, max_km: float = 25.0) -> DataFrame:
     """Each market's weather location: nearest within max_km, else the same place name."""
-    master = mk.build_market_master(spark, root)
+    master = mk.build_market_master(spark, root, write=False)
     locs = weather_locations(wx.weather_versions(spark, root))
     return S.map_to_markets(master, locs, max_km).select("market_id", "lat", "lon", "match", "distance_km")
 
@@ -38,7 +38,7 @@ def map_weather_to_markets(spark: SparkSession, root: str, max_km: float = 25.0)
 def _merged(spark: SparkSession, root: str) -> DataFrame:
     latest = wx.latest_weather(spark, root)
     conv = S.silver_units(latest)
-    master = mk.build_market_master(spark, root)
+    master = mk.build_market_master(spark, root, write=False)
     mapping = S.map_to_markets(master, weather_locations(latest))
     j = conv.join(
         mapping.select("market_id", F.col("lat").alias("map_lat"), F.col("lon").alias("map_lon")),
@@ -109,7 +109,7 @@ def _weather_daily(spark: SparkSession, root: str, cleaning_version: str) -> Dat
 
 
 def clean_weather_daily(spark: SparkSession, root: str, cleaning_version: str = CLEANING_VERSION,
-                        out: str | None = None, write: bool = False) -> DataFrame:
+                        out: str | None = None, write: bool = True) -> DataFrame:
     """The silver daily weather table per market."""
     daily = weather_daily(spark, root, cleaning_version).select(
         "weather_id", "market_id", "date_utc", "temperature_2m_mean", "precip_mm", S.DIRECTION, "percent_imputed",
@@ -126,7 +126,7 @@ def clean_weather_daily(spark: SparkSession, root: str, cleaning_version: str =
 def _long(spark: SparkSession, root: str, exact: bool = True) -> DataFrame:
     def build():
         latest = prices.version_price_rows(spark, root).filter("is_latest")
-        return S.prices_long(latest, mk.build_market_master(spark, root), exact=exact)
+        return S.prices_long(latest, mk.build_market_master(spark, root, write=False), exact=exact)
 
     return stored(spark, root, f"prices_long_{'exact' if exact else 'approx'}", PRICE_INPUTS, build)
 
@@ -144,7 +144,7 @@ def approx_price_medians(spark: SparkSession, root: str) -> DataFrame:
     return _long(spark, root, exact=False).select("market_id", "crop_id", "date_utc", "price_type", "price_value")
 
 
-def clean_prices_daily(spark: SparkSession, root: str, out: str | None = None, write: bool = False) -> DataFrame:
+def clean_prices_daily(spark: SparkSession, root: str, out: str | None = None, write: bool = True) -> DataFrame:
     """The silver daily price table, with the landing time of its newest source file."""
     def build():
         files = prices.stored_files(spark, root).select("file_id", "landed_at")
