@@ -12,6 +12,32 @@ from agrilake.plans import prices, trades
 from agrilake.sources.records import is_json_string, price_records, trade_records
 from agrilake.sources.tables import read_table
 
+# Reference SQL (DuckDB) for the three numeric-text styles: price measures written as JSON
+# strings, and bulletin cells read as a first number and as a station value.
+NUMBER_STYLES_SQL = """
+WITH r AS (
+    SELECT trim(line, ' \t\n\r') AS l FROM price_lines
+    WHERE json_valid(trim(line, ' \t\n\r')) AND json_type(trim(line, ' \t\n\r')) = 'OBJECT'
+), texts AS (
+    SELECT json_extract_string(l, '$.' || m) AS raw
+    FROM r, (VALUES ('arrivals'), ('min_price'), ('max_price'), ('modal_price')) AS t(m)
+    WHERE json_type(l, '$.' || m) = 'VARCHAR'
+), cells AS (
+    SELECT DISTINCT c AS raw FROM bulletin_grids, unnest(flatten(cells)) AS t(c) WHERE c IS NOT NULL
+)
+SELECT 'price' AS style, raw,
+       CASE WHEN regexp_full_match(trim(replace(raw, ',', '')), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+            THEN CAST(trim(replace(raw, ',', '')) AS DOUBLE) END AS value
+FROM (SELECT DISTINCT raw FROM texts)
+UNION ALL
+SELECT 'first', raw, TRY_CAST(nullif(regexp_extract(raw, '[+-]?([0-9]+(\.[0-9]+)?|\.[0-9]+)'), '') AS DOUBLE) FROM cells
+UNION ALL
+SELECT 'station', raw,
+       CASE WHEN regexp_full_match(raw, '[\- ]*') THEN NULL
+            ELSE TRY_CAST(regexp_replace(raw, '[^0-9.+\-]', '', 'g') AS DOUBLE) END
+FROM cells
+"""
+
 
 def canonicalize_states(spark: SparkSession, root: str) -> DataFrame:
     """Every state spelling of the price and trade feeds with its canonical lower-case name."""
