@@ -40,9 +40,9 @@ def first_seen(files: DataFrame, id_col: str = "file_id") -> DataFrame:
     return files.withColumn("__rn", F.row_number().over(w)).filter("__rn = 1").drop("__rn")
 
 
-def jsonl_files(lines: DataFrame, max_bytes: int = MAX_PAYLOAD_BYTES) -> DataFrame:
-    """One row per landed JSONL file with identity, size, counts, period and payload."""
-    sums = file_checksums(lines, max_bytes=max_bytes)
+def jsonl_files(lines: DataFrame, max_bytes: int = MAX_PAYLOAD_BYTES, keep_payload: bool = True) -> DataFrame:
+    """One row per landed JSONL file with identity, size, counts, period and (optionally) payload."""
+    sums = file_checksums(lines, max_bytes=max_bytes, keep_payload=keep_payload)
     stats = file_line_stats(lines).drop("file_size_bytes")
     files = sums.join(stats, FILE_KEY, "inner")
     return files.withColumns(
@@ -129,9 +129,9 @@ WEATHER_FILE_COLUMNS = [
 ]
 
 
-def price_file_rows(lines: DataFrame, max_bytes: int = MAX_PAYLOAD_BYTES) -> DataFrame:
+def price_file_rows(lines: DataFrame, max_bytes: int = MAX_PAYLOAD_BYTES, keep_payload: bool = True) -> DataFrame:
     """Candidate bronze rows for every landed price file (before the registry check)."""
-    files = jsonl_files(lines, max_bytes)
+    files = jsonl_files(lines, max_bytes, keep_payload)
     return files.withColumn("partition_path", month_partition())
 
 
