@@ -38,6 +38,49 @@ SELECT 'station', raw,
 FROM cells
 """
 
+_STATE_NORM_SQL = "trim(regexp_replace(replace(lower(trim({c})), '&', ' and '), '\\s+', ' ', 'g'))"
+_STATE_CASE_SQL = (
+    "CASE {n} WHEN 'orissa' THEN 'odisha' WHEN 'pondicherry' THEN 'puducherry' "
+    "WHEN 'uttrakhand' THEN 'uttarakhand' WHEN 'uttaranchal' THEN 'uttarakhand' "
+    "WHEN 'chattisgarh' THEN 'chhattisgarh' WHEN 'delhi nct' THEN 'delhi' WHEN 'nct of delhi' THEN 'delhi' "
+    "WHEN 'telengana' THEN 'telangana' WHEN 'himanchal pradesh' THEN 'himachal pradesh' ELSE {n} END"
+)
+_STATE_RECORDS_SQL = """
+WITH pl AS (
+    SELECT trim(line, ' \t\n\r') AS l FROM price_lines
+    WHERE json_valid(trim(line, ' \t\n\r')) AND json_type(trim(line, ' \t\n\r')) = 'OBJECT'
+), tl AS (
+    SELECT trim(line, ' \t\n\r') AS l FROM trade_lines WHERE json_valid(trim(line, ' \t\n\r'))
+), te AS (
+    SELECT CASE
+             WHEN json_type(l) = 'OBJECT' AND json_type(l, '$.data') = 'ARRAY' THEN json_extract(l, '$.data[*]')
+             WHEN json_type(l) = 'OBJECT' AND json_type(l, '$.records') = 'ARRAY' THEN json_extract(l, '$.records[*]')
+             WHEN json_type(l) = 'OBJECT' THEN [l::JSON]
+             WHEN json_type(l) = 'ARRAY' THEN json_extract(l, '$[*]')
+           END AS elems
+    FROM tl
+), tr AS (
+    SELECT e FROM te, unnest(elems) AS t(e) WHERE json_type(e) = 'OBJECT'
+), sides AS (
+    SELECT json_extract_string(l, '$.state_name') AS raw, 1 AS l_n, 0 AS r_n FROM pl
+    UNION ALL
+    SELECT json_extract_string(e, '$.state'), 0, 1 FROM tr
+)
+"""
+
+# Reference SQL (DuckDB) for the canonical name of every state spelling of both feeds.
+CANONICAL_STATES_SQL = _STATE_RECORDS_SQL + """
+SELECT DISTINCT raw AS state_raw, {canonical} AS canonical FROM sides WHERE raw IS NOT NULL
+""".format(canonical=_STATE_CASE_SQL.format(n=_STATE_NORM_SQL.format(c="raw")))
+
+# Reference SQL (DuckDB) for record counts per canonical state in the price and trade feeds.
+STATE_COVERAGE_SQL = _STATE_RECORDS_SQL + """
+SELECT state, sum(l_n)::BIGINT AS left_count, sum(r_n)::BIGINT AS right_count,
+       (sum(l_n) - sum(r_n))::BIGINT AS diff
+FROM (SELECT {canonical} AS state, l_n, r_n FROM sides)
+GROUP BY state
+""".format(canonical=_STATE_CASE_SQL.format(n=_STATE_NORM_SQL.format(c="raw")))
+
 
 def canonicalize_states(spark: SparkSession, root: str) -> DataFrame:
     """Every state spelling of the price and trade feeds with its canonical lower-case name."""

@@ -1,4 +1,7 @@
-"""Operators on small hand-built inputs, checked against brute-force Python versions."""
+"""Operators on small hand-built inputs, checked against brute-force Python versions.
+
+All rows here are made up for the tests (markets, prices, paths and coordinates).
+"""
 
 import datetime as dt
 import hashlib
@@ -19,7 +22,7 @@ LINE_SCHEMA = "file_path string, line_no int, line string, landed_at timestamp_n
 
 
 def sequential_history(events):
-    """Reference model: apply (key, hash, id) events one by one."""
+    """Sequential model: apply (key, hash, id) events one by one."""
     latest, out = {}, []
     for key, h, rid in events:
         cur = latest.get(key)
