@@ -25,6 +25,45 @@ WHERE tckr_symb IS NOT NULL AND upper(trim(tckr_symb)) <> ''
 ORDER BY symbol
 """
 
+_CHOSEN_SHEETS_SQL = """
+WITH chosen AS (
+    SELECT file_path, min(member) AS member FROM futures_rows
+    WHERE starts_with(member, 'BhavCopy_NCD_CO') AND ends_with(member, '.xls')
+    GROUP BY file_path
+)"""
+
+# Reference SQL (DuckDB) for the bronze futures file rows of a first registration run.
+FUTURES_FILE_ROWS_SQL = _CHOSEN_SHEETS_SQL + """, files AS (SELECT DISTINCT file_path FROM futures_rows),
+counts AS (SELECT file_path, member, count(*) AS n FROM futures_rows GROUP BY file_path, member),
+d AS (
+    SELECT f.file_path, c.member, coalesce(n.n, 0) AS row_count,
+           TRY_CAST(try_strptime(regexp_extract(regexp_extract(f.file_path, '[^/]*$'), '[0-9]{4}-[0-9]{2}-[0-9]{2}'), '%Y-%m-%d') AS DATE) AS reported_date
+    FROM files f LEFT JOIN chosen c USING (file_path) LEFT JOIN counts n ON n.file_path = f.file_path AND n.member = c.member
+)
+SELECT sha256(file_path || chr(0)) AS file_id, regexp_extract(file_path, '[^/]*$') AS original_filename, file_path, reported_date,
+       year(reported_date)::INTEGER AS year, month(reported_date)::INTEGER AS month, 'zip' AS data_format, member,
+       row_count::INTEGER AS row_count, printf('year=%d/month=%02d', year(reported_date), month(reported_date)) AS partition_path,
+       'run-0001' AS ingest_job_id, TIMESTAMP '2025-01-01 00:00:00' AS ingest_ts
+FROM d
+"""
+
+# Reference SQL (DuckDB) for the quotes of each archive's chosen sheet.
+FUTURES_QUOTES_SQL = _CHOSEN_SHEETS_SQL + """, r AS (
+    SELECT q.*, sha256(q.file_path || chr(0)) AS file_id,
+           trim(replace(close_price, ',', '')) AS p, trim(trade_date) AS td
+    FROM futures_rows q JOIN chosen USING (file_path, member)
+)
+SELECT substr(sha256(file_id || '|' || member || '|' || row_no::VARCHAR), 1, 32) AS row_id, file_id,
+       nullif(upper(trim(tckr_symb)), '') AS crop_name, instrument_type AS contract_type,
+       CASE WHEN regexp_full_match(p, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') THEN CAST(p AS DOUBLE) END AS price_value,
+       price_unit AS unit,
+       CAST(coalesce(try_strptime(td, '%Y-%m-%d'), try_strptime(td, '%d-%b-%Y')) AS DATE) AS date_utc,
+       row_no AS original_record_index,
+       CASE WHEN close_price IS NULL THEN 'price_missing'
+            WHEN NOT regexp_full_match(p, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') THEN 'price_unparsed' END AS parse_warnings
+FROM r
+"""
+
 
 def futures_rows(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "futures_rows")
