@@ -60,6 +60,48 @@ SELECT market_name,
        regexp_replace(regexp_replace(trim(market_name), '\s+', '_', 'g'), '[^A-Za-z0-9_.\-]', '', 'g') AS filename
 FROM n
 """
+
+_PRICE_RECORDS_SQL = """
+WITH lines AS (
+    SELECT file_path, landed_at, line_no, trim(line, ' \t\n\r') AS l FROM price_lines
+), recs AS (
+    SELECT file_path, landed_at, line_no, l,
+           row_number() OVER (PARTITION BY file_path, landed_at ORDER BY line_no)::INTEGER AS source_row_number
+    FROM lines WHERE json_valid(l) AND json_type(l) = 'OBJECT'
+)"""
+
+# Reference SQL (DuckDB) for the records of every price file, numbered after dropping bad lines.
+PRICE_PAYLOAD_RECORDS_SQL = _PRICE_RECORDS_SQL + """
+SELECT file_path, landed_at, source_row_number, l AS record, 'ok' AS status FROM recs
+UNION ALL
+SELECT DISTINCT file_path, landed_at, NULL::INTEGER, NULL::VARCHAR, 'no_records' FROM price_lines p
+WHERE NOT EXISTS (SELECT 1 FROM recs r WHERE r.file_path = p.file_path AND r.landed_at = p.landed_at)
+"""
+
+# Reference SQL (DuckDB) for the null and completeness flags of every price record.
+PRICE_QUALITY_FLAGS_SQL = _PRICE_RECORDS_SQL + """, f AS (
+    SELECT file_path, landed_at, source_row_number,
+           (json_type(l, '$.state_name') IS NULL OR json_type(l, '$.state_name') = 'NULL'
+               OR (json_type(l, '$.state_name') = 'VARCHAR' AND json_extract_string(l, '$.state_name') = ''))::INTEGER
+         + (json_type(l, '$.district_name') IS NULL OR json_type(l, '$.district_name') = 'NULL'
+               OR (json_type(l, '$.district_name') = 'VARCHAR' AND json_extract_string(l, '$.district_name') = ''))::INTEGER
+         + (json_type(l, '$.market_name') IS NULL OR json_type(l, '$.market_name') = 'NULL'
+               OR (json_type(l, '$.market_name') = 'VARCHAR' AND json_extract_string(l, '$.market_name') = ''))::INTEGER
+         + (json_type(l, '$.commodity_name') IS NULL OR json_type(l, '$.commodity_name') = 'NULL'
+               OR (json_type(l, '$.commodity_name') = 'VARCHAR' AND json_extract_string(l, '$.commodity_name') = ''))::INTEGER
+         + (json_type(l, '$.reported_date') IS NULL OR json_type(l, '$.reported_date') = 'NULL'
+               OR (json_type(l, '$.reported_date') = 'VARCHAR' AND json_extract_string(l, '$.reported_date') = ''))::INTEGER
+           AS missing,
+           (coalesce(json_type(l, '$.arrivals') = 'NULL', false))::INTEGER
+         + (coalesce(json_type(l, '$.min_price') = 'NULL', false))::INTEGER
+         + (coalesce(json_type(l, '$.max_price') = 'NULL', false))::INTEGER
+         + (coalesce(json_type(l, '$.modal_price') = 'NULL', false))::INTEGER AS nulls
+    FROM recs
+)
+SELECT file_path, landed_at, source_row_number, nulls > 0 AS has_nulls, missing = 0 AS is_complete,
+       (missing + nulls)::INTEGER AS null_field_count
+FROM f
+"""
 ARRIVAL_ORDER = ["landed_at", "file_path", "source_row_number"]
 
 HISTORY_COLUMNS = [
