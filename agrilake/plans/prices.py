@@ -102,6 +102,23 @@ SELECT file_path, landed_at, source_row_number, nulls > 0 AS has_nulls, missing
        (missing + nulls)::INTEGER AS null_field_count
 FROM f
 """
+
+# Reference SQL (DuckDB) for every reported-date spelling, read by the ordered price formats.
+PRICE_DATE_SPELLINGS_SQL = _PRICE_RECORDS_SQL + """, d AS (
+    SELECT DISTINCT json_extract_string(l, '$.reported_date') AS raw FROM recs
+    WHERE json_type(l, '$.reported_date') = 'VARCHAR'
+), t AS (
+    SELECT raw, trim(raw, ' \t\n\r') AS x FROM d
+)
+SELECT raw,
+       CAST(coalesce(try_strptime(x, '%d %b %Y'), try_strptime(x, '%d-%b-%Y'), try_strptime(x, '%Y-%m-%d'),
+                     try_strptime(x, '%d/%m/%Y')) AS DATE) AS parsed,
+       CASE WHEN try_strptime(x, '%d %b %Y') IS NOT NULL THEN 'd MMM yyyy'
+            WHEN try_strptime(x, '%d-%b-%Y') IS NOT NULL THEN 'd-MMM-yyyy'
+            WHEN try_strptime(x, '%Y-%m-%d') IS NOT NULL THEN 'yyyy-MM-dd'
+            WHEN try_strptime(x, '%d/%m/%Y') IS NOT NULL THEN 'd/M/yyyy' END AS matched_format
+FROM t
+"""
 ARRIVAL_ORDER = ["landed_at", "file_path", "source_row_number"]
 
 HISTORY_COLUMNS = [
