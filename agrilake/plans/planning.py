@@ -25,6 +25,29 @@ DEFAULT_END = _dt.date(2024, 6, 30)
 DEFAULT_TODAY = _dt.date(2024, 12, 31)
 WEATHER_MODES = ("archive", "forecast")
 
+# Reference SQL (DuckDB) for the commodity-day request grid of June 2024 (the default range),
+# built on the dropdown reference SQL.
+REQUEST_GRID_SQL = """
+WITH o AS ({dropdowns}),
+e AS (SELECT DISTINCT option_value, option_text FROM o WHERE select_id = 'ddlCommodity'),
+d AS (SELECT CAST(unnest(generate_series(DATE '2024-06-01', DATE '2024-06-30', INTERVAL 1 DAY)) AS DATE) AS day),
+g AS (SELECT option_value AS commodity_id, option_text AS commodity_name, day, strftime(day, '%d-%b-%Y') AS ds FROM e, d)
+SELECT commodity_id, commodity_name, day,
+       'https://mandi-prices.example/SearchCmmMkt.aspx?Tx_State=0&Tx_District=0&Tx_Market=0&Tx_Trend=2'
+       || '&DateFrom=' || ds || '&DateTo=' || ds || '&Fr_Date=' || ds || '&To_Date=' || ds
+       || '&Tx_CommodityHead=' || replace(url_encode(commodity_name), '%20', '+')
+       || '&Tx_Commodity=' || replace(url_encode(commodity_id), '%20', '+') AS url,
+       strftime(day, '%Y/%b/%Y-%m-%d') || '.jsonl.gz' AS target_path
+FROM g
+""".replace("{dropdowns}", documents.DROPDOWN_OPTIONS_SQL)
+
+# Reference SQL (DuckDB) for the requests of that grid not yet recorded as done.
+PENDING_PRICE_REQUESTS_SQL = "SELECT * FROM (" + REQUEST_GRID_SQL + """) g
+WHERE url NOT IN (
+    SELECT trim(entry, ' \t\n\r') FROM done_keys WHERE cache_name = 'price_urls' AND trim(entry, ' \t\n\r') <> ''
+)
+"""
+
 
 def _form(name: str, value) -> F.Column:
     return F.concat(F.lit(name + "="), F.url_encode(value))
