@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import datetime as _dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from agrilake.storage import new_folder, saved
+
 # Run identity used when a job is called without one. Jobs stamp these on the
 # rows they write, so a fixed default keeps reruns reproducible.
 DEFAULT_RUN_ID = "run-0001"
@@ -14,19 +15,10 @@ DEFAULT_RUN_TS = _dt.datetime(2025, 1, 1, 0, 0, 0)
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for a job's output under the cluster's shared checkpoint folder.
-
-    The folder comes from `spark.checkpoint.dir` (or the context's checkpoint
-    directory); a job never writes to machine-local temporary space.
-    """
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder for job output")
-    return f"{base.rstrip('/')}/agrilake/{name}/{uuid.uuid4().hex}"
+    """A fresh folder for a job's output in the cluster's shared folder."""
+    return new_folder(spark, name)
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise a long plan to the shared checkpoint folder (survives executor loss)."""
-    return df.checkpoint(eager=True)
+    """Materialise a long plan to the shared folder (survives executor loss)."""
+    return saved(df)

@@ -15,6 +15,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from agrilake.storage import saved
+
 _STORED: dict[tuple, DataFrame] = {}
 
 
@@ -47,14 +49,7 @@ def stored(spark: SparkSession, root: str, name: str, tables: list[str], build:
     key = (spark.sparkContext.applicationId, root.rstrip("/"), name, _fingerprint(spark, root, tables))
     df = _STORED.get(key)
     if df is None:
-        built = build()
-        if spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir():
-            df = built.checkpoint(eager=True)
-        else:
-            # Without a shared folder the layer is kept in executor memory and disk; lost blocks are
-            # recomputed from lineage.
-            df = built.persist()
-            df.count()
+        df = saved(build())
         _STORED[key] = df
     return df
 
