@@ -18,11 +18,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from agrilake.llm.texts import slices
+from agrilake.llm.texts import flat, slices
 from agrilake.llm.word_codes import default_path, shared_codes
 from agrilake.storage import saved
 
 END_ID = 0
+SLICE_BYTES = 2_000_000
 
 
 def fullest(counts: dict[int, int], capacity: int) -> dict[int, int]:
@@ -83,16 +84,17 @@ def cut(docs: DataFrame, definition: str, capacity: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes, seen, task = shared_codes(definition), np.zeros(capacity + 1, np.int64), TaskContext.get().partitionId()
-        end = np.array([END_ID], "<u4").tobytes()
-        for part in slices(batches):
-            ids = [x + end for x in codes.ids([x or b"" for x in part["text"].cast(pa.binary()).to_pylist()])]
-            sizes = np.array([len(x) // 4 for x in ids])
+        for part in slices(batches, most=SLICE_BYTES):
+            ids, begins = codes.encode_texts(*flat(part["text"]))
+            packed = memoryview(np.insert(ids, begins[1:], END_ID).astype("<u4").tobytes())
+            sizes = np.diff(begins) + 1
+            place = begins[:-1] + np.arange(len(sizes))
             pieces = -(-sizes // capacity)
-            owner = np.repeat(np.arange(len(ids)), pieces)
+            owner = np.repeat(np.arange(len(sizes)), pieces)
             piece = np.arange(len(owner)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
             start = piece * capacity
             length = np.minimum(sizes[owner] - start, capacity)
-            sums = [zlib.crc32(memoryview(ids[o])[4 * a : 4 * (a + n)]) for o, a, n in zip(owner.tolist(), start.tolist(), length.tolist())]
+            sums = [zlib.crc32(packed[4 * a : 4 * (a + n)]) for a, n in zip((place[owner] + start).tolist(), length.tolist())]
             order = np.argsort(length, kind="stable")
             ranks = np.empty(len(order), np.int64)
             ordered = length[order]

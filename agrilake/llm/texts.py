@@ -25,6 +25,7 @@ def byte_table(chars: bytes) -> np.ndarray:
 
 
 WHITE_SPACE = byte_table(b" \t\n\v\f\r")
+LOWER = np.array([x + 32 if 65 <= x <= 90 else x for x in range(256)], np.uint8)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -61,13 +62,18 @@ def prefix_sum(flags: np.ndarray) -> np.ndarray:
 
 
 class Texts:
-    """Byte positions of words in some texts; `gap` tells which bytes separate words."""
+    """Byte positions of words in some texts.
 
-    def __init__(self, data: np.ndarray, offsets: np.ndarray, gap: np.ndarray = WHITE_SPACE):
+    gap: which bytes separate words. cuts: places where a word ends and the next begins without a gap.
+    """
+
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, gap: np.ndarray = WHITE_SPACE, cuts: np.ndarray | None = None):
         self.data, self.offsets, self.n = data, offsets, len(offsets) - 1
         self.inside = ~gap[data]
         edge = np.zeros(len(data) + 1, bool)
         edge[offsets] = True
+        if cuts is not None:
+            edge[cuts] = True
         before = np.empty(len(data), bool)
         before[:1] = False
         before[1:] = self.inside[:-1]

@@ -16,11 +16,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agrilake.llm.texts import Texts, add_columns, flat, keep_rows, slices
+from agrilake.llm.texts import LOWER, Texts, add_columns, flat, keep_rows, slices
 
 #: Everything but letters, digits and bytes of longer characters separates words.
 BETWEEN_WORDS = np.array([not (x >= 128 or chr(x).isalnum()) for x in range(256)])
-LOWER = np.array([x + 32 if 65 <= x <= 90 else x for x in range(256)], np.uint8)
 GRAMS = ((0, 1), (0, 2), (0, 1, 2))
 STEMS = (5, 7)
 

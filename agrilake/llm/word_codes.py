@@ -1,8 +1,8 @@
 """Token ids of words by the tokenizers library, kept between texts.
 
-The tokenizers that this serves drop white space and never join text across it, so the ids of a text are
-those of its words, one after the other. Words are cut at ASCII white space; whatever else a word holds,
-such as other spaces or special tokens, the library sees as it is.
+The tokenizers that this serves drop white space and never join text across it, nor across the border
+between a letter or digit and a mark, so the ids of a text are those of its parts, one after the other.
+Each distinct part is encoded by the library once and found again by a 64-bit hash.
 """
 
 from __future__ import annotations
@@ -13,8 +13,12 @@ from functools import lru_cache
 import numpy as np
 from tokenizers import Tokenizer
 
-#: Marks that the tokenizer splits off a word as one run. The apostrophe isn't here: it can begin a suffix.
-MARKS = b'!"#$%&()*+,-./:;<=>?@[\\]^_`{|}~'
+from agrilake.llm.texts import LOWER, Texts, byte_table
+
+#: The apostrophe isn't among the marks: it can begin a suffix. Longer characters are neither, as some are letters.
+MARKS = byte_table(b'!"#$%&()*+,-./:;<=>?@[\\]^_`{|}~')
+LETTERS = byte_table(b"0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ")
+RUNS_TOGETHER = 100
 
 
 def default_path() -> str:
@@ -31,55 +35,85 @@ def load(definition: str) -> Tokenizer:
 
 
 class WordCodes:
-    """Ids of words as packed little-endian 32-bit numbers. The store is emptied when it has `most` words."""
+    """Hashes of known parts in order, and where the ids of each lie. Emptied when it has `most` parts."""
 
-    def __init__(self, definition: str, most: int = 1_000_000):
+    def __init__(self, definition: str, most: int = 3_000_000):
         self.tokenizer, self.most = load(definition), most
-        self.known: dict[bytes, bytes] = {}
+        tokens = (self.tokenizer.id_to_token(i) or "" for i in range(self.tokenizer.get_vocab_size()))
+        self.ends_run = np.array([x.endswith("</w>") for x in tokens])
+        self.clear()
+
+    def clear(self) -> None:
+        self.keys, self.begins, self.sizes = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.flat = np.zeros(0, "<u4")
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast([x.decode() for x in texts], add_special_tokens=False)
         return [np.array(x.ids, "<u4").tobytes() for x in found]
 
-    def learn(self, words: set[bytes]) -> None:
-        """Add words. Letters followed by marks are looked up in two parts, which many words share."""
-        if len(self.known) > self.most:
-            self.known.clear()
-        known, new, joined = self.known, set(), []
-        for word in words:
-            core = word.rstrip(MARKS)
-            if core and core != word and core.decode().isalpha():
-                tail = word[len(core) :]
-                joined.append((word, core, tail))
-                new.update(x for x in (core, tail) if x not in known)
-            else:
-                new.add(word)
-        parts = list(new)
-        for i in range(0, len(parts), 10_000):
-            known.update(zip(parts[i : i + 10_000], self.encode(parts[i : i + 10_000])))
-        known.update((word, known[core] + known[tail]) for word, core, tail in joined)
-
-    def codes(self, texts: list[bytes]) -> list[list[bytes]]:
-        """The packed ids of each word of each text."""
-        words = [fold_case(x).split() for x in texts]
-        found = [list(map(self.known.get, x)) for x in words]
-        open_ = [i for i, x in enumerate(found) if None in x]
-        missing = {w for i in open_ for w, code in zip(words[i], found[i]) if code is None}
-        if missing:
-            self.learn(missing)
-            for i in open_:
-                found[i] = [self.known.get(w) if code is None else code for w, code in zip(words[i], found[i])]
-        return found
+    def encode_runs(self, runs: list[bytes]) -> list[bytes]:
+        """Runs of letters or of marks, many to a text, which is cut again after each token that ends a run."""
+        lines = [b" ".join(runs[i : i + RUNS_TOGETHER]) for i in range(0, len(runs), RUNS_TOGETHER)]
+        ids = b"".join(self.encode(lines))
+        cuts = ((np.flatnonzero(self.ends_run[np.frombuffer(ids, "<u4")]) + 1) * 4).tolist()
+        if len(cuts) != len(runs):  # the library knows some letter otherwise than Python does
+            return self.encode(runs)
+        return [ids[a:b] for a, b in zip([0, *cuts], cuts)]
+
+    def encode_parts(self, parts: list[bytes]) -> list[bytes]:
+        """Ids of new parts. Those of letters only, or of marks only, are one run each."""
+        simple = [x.isalpha() or x.decode().isalpha() or MARKS[list(x)].all() for x in parts]
+        found = {}
+        for wanted, encode in ((True, self.encode_runs), (False, self.encode)):
+            some = [x for x, y in zip(parts, simple) if y == wanted]
+            found |= zip(some, encode(some))
+        return [found[x] for x in parts]
+
+    def learn(self, keys: np.ndarray, parts: list[bytes]) -> None:
+        """Add parts under their hashes, which are in order and new."""
+        codes = [code for i in range(0, len(parts), 10_000) for code in self.encode_parts(parts[i : i + 10_000])]
+        sizes = np.array(list(map(len, codes)), np.int64) // 4
+        at = np.searchsorted(self.keys, keys)
+        self.keys, self.sizes = np.insert(self.keys, at, keys), np.insert(self.sizes, at, sizes)
+        self.begins = np.insert(self.begins, at, np.cumsum(sizes) - sizes + len(self.flat))
+        self.flat = np.concatenate([self.flat, np.frombuffer(b"".join(codes), "<u4")])
+
+    def encode_texts(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and where each text's ids begin."""
+        texts = parts_of(data, offsets)
+        found, first, places = np.unique(texts.words(), return_index=True, return_inverse=True)
+        if len(self.keys) > self.most:
+            self.clear()
+        at = np.searchsorted(self.keys, found)
+        new = np.append(self.keys, 0)[at] != found if len(self.keys) else np.ones(len(found), bool)
+        if new.any():
+            whole = texts.data.tobytes()
+            self.learn(found[new], [whole[a:b] for a, b in zip(texts.starts[first[new]].tolist(), texts.ends[first[new]].tolist())])
+        at = np.searchsorted(self.keys, found)
+        sizes = self.sizes[at][places]
+        sums = np.concatenate([[0], np.cumsum(sizes)])
+        ids = self.flat[np.arange(sums[-1]) + np.repeat(self.begins[at][places] - sums[:-1], sizes)]
+        return ids, sums[np.searchsorted(texts.owner, np.arange(texts.n + 1))]
 
     def ids(self, texts: list[bytes]) -> list[bytes]:
         """The packed ids of each text."""
-        return [b"".join(x) for x in self.codes(texts)]
-
-
-def fold_case(text: bytes) -> bytes:
-    """ASCII letters in lower case, as the tokenizer makes them, unless that could change what it sees:
-    special tokens count only as written, and letters join with combining marks before their case changes."""
-    return text if b"<|" in text or b"\xcc" in text or b"\xcd" in text else text.lower()
+        offsets = np.concatenate([[0], np.cumsum(list(map(len, texts)), dtype=np.int64)])
+        ids, begins = self.encode_texts(np.frombuffer(b"".join(texts), np.uint8), offsets)
+        packed, cuts = ids.tobytes(), (begins * 4).tolist()
+        return [packed[a:b] for a, b in zip(cuts, cuts[1:])]
+
+
+def parts_of(data: np.ndarray, offsets: np.ndarray) -> Texts:
+    """Words, cut between letters and marks, with ASCII letters in lower case as the tokenizer makes them.
+
+    Where that could change what the tokenizer sees, words stay whole and as written: special tokens hold
+    marks, and letters join with combining marks before their case changes.
+    """
+    if ((data == 0xCC) | (data == 0xCD)).any() or b"<|" in data.tobytes():
+        return Texts(data, offsets)
+    marks, letters = MARKS[data], LETTERS[data]
+    cuts = np.flatnonzero((marks[1:] & letters[:-1]) | (letters[1:] & marks[:-1])) + 1
+    return Texts(LOWER[data], offsets, cuts=cuts)
 
 
 @lru_cache(1)
