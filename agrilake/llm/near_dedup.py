@@ -6,8 +6,9 @@ dart of a coordinate is its value. Two texts agree in a coordinate with the chan
 Jaccard similarity. Only darts are looked at, not shingles times coordinates, so long texts cost little.
 
 Bands of coordinates lead similar texts to shared buckets. In a bucket all members are compared with its
-first and last one. A bucket whose members are still apart after that is compared in full, but only
-between members of different groups. All links are checked on the shingles themselves.
+first and last one, which ties most groups together. Texts still outside a bucket's largest group are
+compared with a member drawn from it, and what remains apart after that in full, but only between
+different groups. All links are checked on the shingles themselves.
 """
 
 from __future__ import annotations
@@ -176,16 +177,27 @@ def compare_apart(similarity: float):
     return run
 
 
-def links_between_groups(members: DataFrame, groups: DataFrame, sets: DataFrame, settings: Settings) -> DataFrame:
-    """Similar pairs within a bucket whose texts are in different groups.
+def still_apart(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Members of buckets that hold texts of several groups; `outside` marks those not in the bucket's largest."""
+    grouped = members.join(groups, "key", "left").withColumn("component", F.coalesce("component", "key"))
+    sizes = grouped.groupBy("bucket", "component").agg(F.count("*").alias("n"))
+    apart = sizes.groupBy("bucket").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.sum("n").alias("size"), F.count("*").alias("groups")).filter("groups > 1")
+    return grouped.join(apart, "bucket").select("bucket", "key", "component", "size", (F.col("component") != F.col("main")).alias("outside")).transform(saved)
+
+
+def drawn_pairs(apart: DataFrame) -> DataFrame:
+    """Each text outside its bucket's largest group, with a member of that group, another one in each bucket."""
+    drawn = apart.filter("not outside").groupBy("bucket").agg(F.min_by("key", F.xxhash64("key", "bucket")).alias("other"))
+    return apart.filter("outside").join(drawn, "bucket").select(F.col("key").alias("a"), F.col("other").alias("b"))
+
+
+def links_between_groups(apart: DataFrame, sets: DataFrame, settings: Settings) -> DataFrame:
+    """All similar pairs within a bucket whose texts are in different groups.
 
     Each such pair has a text outside the bucket's largest group. These few go to every chunk of the bucket,
     and all members to one chunk each, so no task gets a whole bucket, and no pair within a group is made.
     """
-    grouped = members.join(groups.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
-    sizes = grouped.groupBy("bucket", "component").agg(F.count("*").alias("n"))
-    apart = sizes.groupBy("bucket").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.sum("n").alias("size"), F.count("*").alias("groups")).filter("groups > 1")
-    rows = grouped.join(apart, "bucket").select("bucket", "key", "component", (F.col("component") != F.col("main")).alias("outside"), F.ceil(F.col("size") / settings.chunk).cast("int").alias("chunks"))
+    rows = apart.withColumn("chunks", F.ceil(F.col("size") / settings.chunk).cast("int"))
     own = F.pmod(F.xxhash64("key"), F.col("chunks")).cast("int")
     dealt = rows.select("bucket", "key", "component", F.lit(False).alias("outside"), own.alias("chunk")).unionByName(
         rows.filter("outside").select("bucket", "key", "component", "outside", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("chunk"))
@@ -193,6 +205,24 @@ def links_between_groups(members: DataFrame, groups: DataFrame, sets: DataFrame,
     return dealt.join(sets, "key").groupBy("bucket", "chunk").applyInArrow(compare_apart(settings.similarity), "a binary, b binary").distinct()
 
 
+def group(members: DataFrame, sets: DataFrame, settings: Settings) -> DataFrame:
+    """key and component of the texts that share a bucket with a similar one. members: bucket, key, first and last."""
+
+    def distinct_pairs(pairs: DataFrame) -> DataFrame:
+        return pairs.filter("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+    ends = distinct_pairs(members.select(F.col("key").alias("a"), F.explode(F.array("first", "last")).alias("b")))
+    links = alike(ends, sets, settings.similarity).transform(saved)
+    for find in (lambda apart: alike(distinct_pairs(drawn_pairs(apart)), sets, settings.similarity), lambda apart: links_between_groups(apart, sets, settings)):
+        groups = components(links).withColumnRenamed("node", "key")
+        apart = still_apart(members.select("bucket", "key"), groups)
+        if apart.isEmpty():
+            return groups
+        more = find(apart).transform(saved)
+        links = links.unionByName(more)
+    return groups if more.isEmpty() else components(links).withColumnRenamed("node", "key")
+
+
 def near_copies(docs: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """One row for each document: its class, how many are in it, and whether this one stays.
 
@@ -207,11 +237,7 @@ def near_copies(docs: DataFrame, settings: Settings = Settings()) -> DataFrame:
     members = banded.join(ends, "bucket").transform(saved)
     wanted = texts.select("key", "doc_id").join(members.select("key").distinct(), "key")
     sets = shingle_sets(docs, wanted, settings).join(wanted.select("key"), "key", "left_semi").transform(saved)
-    pairs = members.select(F.col("key").alias("a"), F.explode(F.array("first", "last")).alias("b")).filter("a <> b")
-    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    links = alike(pairs, sets, settings.similarity).transform(saved)
-    more = links_between_groups(members.select("bucket", "key"), components(links), sets, settings).transform(saved)
-    groups = components(links.unionByName(more)).withColumnRenamed("node", "key")
+    groups = group(members, sets, settings)
     rows = signed.select("doc_id", "row", "key").join(groups, "key", "left").withColumn("component", F.coalesce("component", "key")).drop("key").transform(saved)
     return with_class(rows, F.col("component"))
 

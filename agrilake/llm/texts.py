@@ -1,7 +1,7 @@
 """Words, lines and their hashes for a batch of texts at once, over the bytes of an Arrow column.
 
 Texts stay whole. Batches are cut between texts so that the arrays stay small: about 60 bytes are held
-for each byte of the current slice, which is one text or about a million bytes, whichever is larger.
+for each byte of the current slice, which is one text or half a million bytes, whichever is larger.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-SLICE_BYTES = 1_000_000
+SLICE_BYTES = 500_000
 BASE = 0x9E3779B97F4A7C15 | 1
 INVERSE = pow(BASE, -1, 1 << 64)
 

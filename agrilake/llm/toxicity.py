@@ -8,6 +8,7 @@ being long.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -80,10 +81,9 @@ def train(rows: list[np.ndarray], labels: np.ndarray, settings: Settings) -> Wei
         return -np.sign(z[at]) * np.maximum(np.abs(z[at]) - pull, 0) / ((settings.beta + np.sqrt(n[at])) / settings.alpha + settings.l2)
 
     order = np.random.default_rng(7)
-    rows = [np.append(x, bias) for x in rows]
     for _ in range(settings.passes):
         for i in order.permutation(len(rows)):
-            at = rows[i]
+            at = np.append(rows[i], bias)
             w = weights(at)
             g = 1 / (1 + np.exp(-np.clip(w.sum(), -30, 30))) - labels[i]
             z[at] += g - (np.sqrt(n[at] + g * g) - np.sqrt(n[at])) / settings.alpha * w
@@ -120,10 +120,9 @@ def fit(rows: DataFrame, settings: Settings = Settings()) -> Weights:
             yield pa.RecordBatch.from_arrays([pa.array([at[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()), part["label"]], ["features", "label"])
 
     found = rows.select("text", "label").mapInArrow(extract, "features binary, label int").toArrow()
-    sets = [np.frombuffer(x, np.int32).astype(np.int64) for x in found["features"].to_pylist()]
-    labels = found["label"].to_numpy().astype(float)
-    order = sorted(range(len(sets)), key=lambda i: (len(sets[i]), sets[i].tobytes()))  # the same model whatever order tasks end in
-    return train([sets[i] for i in order], labels[order], settings)
+    sets = [np.frombuffer(x.as_buffer(), np.int32) for x in found["features"]]
+    order = sorted(range(len(sets)), key=lambda i: (len(sets[i]), zlib.crc32(sets[i])))  # the same model whatever order tasks end in
+    return train([sets[i] for i in order], found["label"].to_numpy().astype(float)[order], settings)
 
 
 def scores(docs: DataFrame, weights: Weights, settings: Settings = Settings()) -> DataFrame:
