@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from agrilake.functions.dates import PRICE_DATE_FORMATS, parse_date
 from agrilake.functions.numbers import json_measure, plain_decimal
 from agrilake.functions.text import clean_text, place_key, utrim
-from agrilake.sources.records import is_json_string
+from agrilake.sources.records import as_written, is_json_string
 
 PRICE_TEXT = ["state_name", "district_name", "market_name", "variety", "grade", "commodity_name"]
 PRICE_MEASURES = ["arrivals", "min_price", "max_price", "modal_price"]
@@ -95,7 +95,7 @@ def typed_prices(records: DataFrame, date_formats=PRICE_DATE_FORMATS) -> DataFra
 
 def raw_price_fields(records: DataFrame) -> DataFrame:
     """The twelve raw price fields as text (null or absent as null)."""
-    return records.withColumns({k: _field(k) for k in PRICE_RAW_FIELDS})
+    return records.withColumns({k: as_written("record", F.lit(k), _field(k)) for k in PRICE_RAW_FIELDS})
 
 
 def typed_trades(records: DataFrame) -> DataFrame:

@@ -22,15 +22,28 @@ def trimmed_line(c) -> Column:
 
 
 def parse_object(text) -> Column:
-    """The JSON object in `text` as a string map, or null when the text is not an object."""
-    t = col_of(text)
-    return F.when(t.startswith("{"), F.from_json(t, RECORD_MAP))
+    """The JSON object in `text` as a string map, or null when the text is not exactly one object."""
+    return F.when(col_of(text).startswith("{"), _only_value(text, RECORD_MAP))
 
 
 def parse_array(text) -> Column:
-    """The JSON array in `text` as element texts, or null when the text is not an array."""
-    t = col_of(text)
-    return F.when(t.startswith("["), F.from_json(t, "array<string>"))
+    """The JSON array in `text` as element texts, or null when the text is not exactly one array."""
+    return F.when(col_of(text).startswith("["), _only_value(text, "array<string>"))
+
+
+def _only_value(text, kind: str) -> Column:
+    """The value of a text that holds nothing else. The parser stops after a first value, so the text is
+    read as the inside of an array, where anything that follows is an error or a second element."""
+    wrapped = F.from_json(F.concat(F.lit("["), col_of(text), F.lit("]")), f"array<{kind}>", {"allowSingleQuotes": "false"})
+    return F.when(F.size(wrapped) == 1, F.get(wrapped, 0))
+
+
+def as_written(record, key: Column, value: Column) -> Column:
+    """The value of `key` with a number's own digits ('1.50' where the parsed value says '1.5')."""
+    name = F.regexp_replace(key, r"([^A-Za-z0-9_ ])", r"\\$1")
+    pattern = F.concat(F.lit('"'), name, F.lit(r'"\s*:\s*(-?[0-9][0-9.eE+\-]*)\s*[,}]'))
+    digits = F.call_function("regexp_extract", col_of(record), pattern, F.lit(1))
+    return F.when(value.rlike(r"^-?[0-9]") & (digits != ""), digits).otherwise(value)
 
 
 def is_json_value(text) -> Column:
