@@ -89,7 +89,7 @@ def file_geography(path) -> dict[str, Column]:
     alt = _state_alternation()
     prefix = F.regexp_extract(F.lower(base), rf"^([^_]*(?:_[^_]*)*?_({alt}))(?:_|$)", 1)
     matched = F.regexp_extract(F.lower(base), rf"^([^_]*(?:_[^_]*)*?_({alt}))(?:_|$)", 2)
-    rest = F.split(F.substring(base, F.length(prefix) + 2, 1 << 20), "_")
+    rest = F.split(F.substring(base, F.length(prefix) + 2, F.length(base)), "_")
     has_state = prefix != ""
     state_map = F.create_map(*[F.lit(x) for s in STATES for x in (s.lower().replace(" ", "_"), s)])
     state = F.when(has_state, F.element_at(state_map, matched))

@@ -61,21 +61,21 @@ def filename_stem(c) -> Column:
     return F.regexp_replace(t, r"[^A-Za-z0-9_.\-]", "")
 
 
-# Whole-value state aliases, keys already in normalised form (lower case, '&'
-# spelled 'and', single spaces). Values are the canonical state names.
+# Whole-value state aliases and the canonical state names.
 STATE_ALIASES = {
     "orissa": "odisha",
     "pondicherry": "puducherry",
     "uttrakhand": "uttarakhand",
     "uttaranchal": "uttarakhand",
     "chattisgarh": "chhattisgarh",
-    "jammu and kashmir": "jammu and kashmir",
+    "jammu & kashmir": "jammu and kashmir",
     "delhi nct": "delhi",
     "nct of delhi": "delhi",
     "telengana": "telangana",
     "himanchal pradesh": "himachal pradesh",
-    "andaman and nicobar islands": "andaman and nicobar islands",
-    "dadra and nagar haveli and daman and diu": "dadra and nagar haveli and daman and diu",
+    "andaman & nicobar islands": "andaman and nicobar islands",
+    "dadra & nagar haveli": "dadra and nagar haveli and daman and diu",
+    "daman & diu": "dadra and nagar haveli and daman and diu",
 }
 
 

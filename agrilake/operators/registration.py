@@ -141,7 +141,7 @@ def trade_file_rows(lines: DataFrame, max_bytes: int = MAX_PAYLOAD_BYTES) -> Dat
     return files.withColumn("partition_path", trade_partition(F.col("apmc_norm"), F.col("state_name")))
 
 
-def weather_file_rows(landings: DataFrame, max_bytes: int = MAX_PAYLOAD_BYTES) -> DataFrame:
+def weather_file_rows(landings: DataFrame) -> DataFrame:
     """Candidate bronze rows for every weather landing; a rewritten path is a new id."""
     content = F.col("content")
     arr = parse_array(utrim(content))
@@ -153,7 +153,7 @@ def weather_file_rows(landings: DataFrame, max_bytes: int = MAX_PAYLOAD_BYTES) -
         F.sha2(F.concat(F.encode("file_path", "UTF-8"), F.unhex(F.lit("00")), F.encode(content, "UTF-8")), 256).alias("file_id"),
         size.alias("file_size_bytes"),
         F.coalesce(F.size(arr), F.lit(1)).cast("int").alias("row_count"),
-        F.when(size > max_bytes, F.format_string("[PAYLOAD_TOO_LARGE: %d bytes]", size)).otherwise(content).alias("raw_payload"),
+        content.alias("raw_payload"),
         *[v.alias(k) for k, v in geo.items()],
     )
     df = df.withColumns(

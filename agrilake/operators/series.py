@@ -91,11 +91,6 @@ def write_location_months(rows: DataFrame, out: str, measures: list[str]) -> Dat
         F.count(F.lit(1)).cast("int").alias("days"),
     )
     spark = rows.sparkSession
-    prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        files.select("path", "value").repartition("path").write.mode("overwrite").partitionBy("path").text(out)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
+    files.select("path", "value").repartition("path").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("path").text(out)
     back = spark.read.text(out)
     return back.select("path", F.json_array_length("value").cast("int").alias("days"))

@@ -80,14 +80,15 @@ def map_to_markets(markets: DataFrame, locations: DataFrame, max_km: float = 25.
     cand = located.select("market_id", "lat", "lon", F.explode(_cells_around(F.col("lat"), F.col("lon"), max_km)).alias("c")).select(
         "market_id", "lat", "lon", "c.i", "c.j"
     )
-    pairs = cand.join(locs.filter(F.col("loc_lat").isNotNull() & F.col("loc_lon").isNotNull()), ["i", "j"], "inner")
+    located_locs = locs.filter(F.col("loc_lat").isNotNull() & F.col("loc_lon").isNotNull())
+    pairs = cand.join(located_locs, ["i", "j"], "inner")
     pairs = pairs.withColumn("d", haversine_km("lat", "lon", "loc_lat", "loc_lon")).filter(F.col("d") <= max_km)
     nearest = pairs.groupBy("market_id").agg(
         F.min_by(F.struct("loc_lat", "loc_lon", "d"), F.struct("d", "loc_lat", "loc_lon")).alias("__b")
     ).select("market_id", F.col("__b.loc_lat").alias("lat"), F.col("__b.loc_lon").alias("lon"),
              F.lit("distance").alias("match"), F.col("__b.d").alias("distance_km"))
     rest = markets.join(nearest.select("market_id"), "market_id", "left_anti").withColumn("__p", place_key("market_name"))
-    by_name = rest.join(locs.withColumnRenamed("place_name_norm", "__p"), "__p", "inner")
+    by_name = rest.join(located_locs.withColumnRenamed("place_name_norm", "__p"), "__p", "inner")
     named = by_name.groupBy("market_id").agg(F.min(F.struct("loc_lat", "loc_lon")).alias("__b")).select(
         "market_id", F.col("__b.loc_lat").alias("lat"), F.col("__b.loc_lon").alias("lon"),
         F.lit("name").alias("match"), F.lit(None).cast("double").alias("distance_km"),

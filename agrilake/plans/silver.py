@@ -39,7 +39,7 @@ def _merged(spark: SparkSession, root: str) -> DataFrame:
     latest = wx.latest_weather(spark, root)
     conv = S.silver_units(latest)
     master = mk.build_market_master(spark, root, write=False)
-    mapping = S.map_to_markets(master, weather_locations(latest))
+    mapping = S.map_to_markets(master, weather_locations(wx.weather_versions(spark, root)))
     j = conv.join(
         mapping.select("market_id", F.col("lat").alias("map_lat"), F.col("lon").alias("map_lon")),
         (conv["lat"] == F.col("map_lat")) & (conv["lon"] == F.col("map_lon")),

@@ -34,7 +34,7 @@ def test_name_styles(spark):
 
 
 def test_canonical_states(spark):
-    df = one_col(spark, [" Orissa", "Jammu & Kashmir", "JAMMU  &  KASHMIR", "Uttar Pradesh ", None, "NCT of Delhi", "Daman & Diu"])
+    df = one_col(spark, [" Orissa", "Jammu & Kashmir", "JAMMU  &  KASHMIR", "Uttar Pradesh ", None, "NCT of Delhi", "Daman & Diu", "dadra &  Nagar Haveli"])
     got = {r.v: r.c for r in df.select("v", canonical_state("v").alias("c")).collect()}
     assert got[" Orissa"] == "odisha"
     assert got["Jammu & Kashmir"] == "jammu and kashmir"
@@ -42,7 +42,7 @@ def test_canonical_states(spark):
     assert got["Uttar Pradesh "] == "uttar pradesh"
     assert got[None] is None
     assert got["NCT of Delhi"] == "delhi"
-    assert got["Daman & Diu"] == "daman and diu"
+    assert got["Daman & Diu"] == got["dadra &  Nagar Haveli"] == "dadra and nagar haveli and daman and diu"
 
 
 def test_price_dates(spark):
