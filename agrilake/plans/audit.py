@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agrilake.functions.numbers import first_number, plain_decimal, station_number
-from agrilake.functions.text import canonical_state
+from agrilake.functions.text import canonical_state, place_key
 from agrilake.operators.parsing import PRICE_MEASURES
 from agrilake.plans import prices, trades
 from agrilake.sources.records import is_json_string, price_records, trade_records
@@ -14,7 +14,7 @@ from agrilake.sources.tables import read_table
 
 # Reference SQL (DuckDB) for the three numeric-text styles: price measures written as JSON
 # strings, and bulletin cells read as a first number and as a station value.
-NUMBER_STYLES_SQL = """
+NUMBER_STYLES_SQL = r"""
 WITH r AS (
     SELECT trim(line, ' \t\n\r') AS l FROM price_lines
     WHERE json_valid(trim(line, ' \t\n\r')) AND json_type(trim(line, ' \t\n\r')) = 'OBJECT'
@@ -43,7 +43,9 @@ _STATE_CASE_SQL = (
     "CASE {n} WHEN 'orissa' THEN 'odisha' WHEN 'pondicherry' THEN 'puducherry' "
     "WHEN 'uttrakhand' THEN 'uttarakhand' WHEN 'uttaranchal' THEN 'uttarakhand' "
     "WHEN 'chattisgarh' THEN 'chhattisgarh' WHEN 'delhi nct' THEN 'delhi' WHEN 'nct of delhi' THEN 'delhi' "
-    "WHEN 'telengana' THEN 'telangana' WHEN 'himanchal pradesh' THEN 'himachal pradesh' ELSE {n} END"
+    "WHEN 'telengana' THEN 'telangana' WHEN 'himanchal pradesh' THEN 'himachal pradesh' "
+    "WHEN 'dadra and nagar haveli' THEN 'dadra and nagar haveli and daman and diu' "
+    "WHEN 'daman and diu' THEN 'dadra and nagar haveli and daman and diu' ELSE {n} END"
 )
 _STATE_RECORDS_SQL = """
 WITH pl AS (
@@ -122,3 +124,17 @@ def standardize_price_numbers(spark: SparkSession, root: str) -> DataFrame:
     first = cells.select(F.lit("first").alias("style"), "raw", first_number("raw").alias("value"))
     station = cells.select(F.lit("station").alias("style"), "raw", station_number("raw").alias("value"))
     return price.unionByName(first).unionByName(station)
+
+
+def compare_feed_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Current modal prices of the price and trade feeds side by side, per state, market, crop and day."""
+    keys = ["state", "market", "crop", "day"]
+
+    def side(rows: DataFrame, state: str, market: str, crop: str, name: str) -> DataFrame:
+        columns = [canonical_state(state).alias("state"), place_key(market).alias("market"), place_key(crop).alias("crop"), F.col("reported_date").alias("day")]
+        keyed = rows.filter("modal_price is not null").select(*columns, "modal_price").filter("state <> '' and market <> '' and crop <> ''")
+        return keyed.groupBy(*keys).agg(F.median("modal_price").alias(name))
+
+    left = side(prices.latest_price_rows(spark, root), "state_name", "market_name", "commodity_name", "price_modal")
+    right = side(trades.latest_trade_rows(spark, root), "state", "apmc", "commodity", "trade_modal")
+    return left.join(right, keys).withColumn("difference", F.try_divide("trade_modal", "price_modal") - 1)

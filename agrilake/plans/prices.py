@@ -8,6 +8,8 @@ columns and share shuffles.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,12 +20,13 @@ from agrilake.functions.paths import name_iso_date
 from agrilake.functions.text import filename_stem, place_key, slug
 from agrilake.operators import registration as reg
 from agrilake.operators.parsing import PRICE_MEASURES, PRICE_RAW_FIELDS, raw_price_fields, typed_prices
-from agrilake.operators.versioning import key_window, version_rows, versions_newest_first, with_key
+from agrilake.operators.versioning import history_after, key_window, version_rows, versions_newest_first, with_key
 from agrilake.plans.common import DEFAULT_RUN_ID, DEFAULT_RUN_TS, work_dir
 from agrilake.plans.layers import stored
 from agrilake.sources.landed import FILE_KEY
 from agrilake.sources.records import files_without_records, is_json_string, price_records
 from agrilake.sources.tables import read_table
+from agrilake.storage import saved
 
 PRICE_KEY = ["state_name", "district_name", "market_name", "commodity_name", "variety", "grade", "reported_date"]
 
@@ -44,7 +47,7 @@ WHERE json_type(l, '$.state_name') = 'VARCHAR' AND json_type(l, '$.district_name
 """
 
 # Reference SQL (DuckDB) for the three name styles of every market name written as a JSON string.
-MARKET_NAME_STYLES_SQL = """
+MARKET_NAME_STYLES_SQL = r"""
 WITH r AS (
     SELECT trim(line, ' \t\n\r') AS l FROM price_lines
     WHERE json_valid(trim(line, ' \t\n\r')) AND json_type(trim(line, ' \t\n\r')) = 'OBJECT'
@@ -176,13 +179,23 @@ def identified(valid: DataFrame) -> DataFrame:
     return keyed.withColumns({"row_id": hash32(rid_text), "record_hash": hash32(sorted_json_object(PRICE_MEASURES))})
 
 
-def price_history(lines: DataFrame, run_id: str = DEFAULT_RUN_ID, run_ts=DEFAULT_RUN_TS, history: DataFrame | None = None) -> DataFrame:
-    """Annotated versioning of every accepted record (see versioning.version_rows)."""
+def price_history(lines: DataFrame, run_id: str = DEFAULT_RUN_ID, run_ts=DEFAULT_RUN_TS, history: DataFrame | None = None,
+                  parsed_files: DataFrame | None = None) -> DataFrame:
+    """The full price history after a run over `lines`.
+
+    history: the stored history that the run continues. parsed_files: file_id of every file that earlier
+    runs parsed, also of those that made no version; they are not applied again.
+    """
     valid = typed_records(lines).filter(F.col("reject_reason").isNull())
-    if history is not None:
-        parsed = history.select("file_id").distinct()
-        valid = valid.join(parsed, "file_id", "left_anti")
-    return version_rows(identified(valid), PRICE_KEY, ARRIVAL_ORDER, history=history, run_id=run_id, run_ts=run_ts)
+    if parsed_files is not None:
+        valid = valid.join(parsed_files.select("file_id").distinct(), "file_id", "left_anti")
+    annotated = version_rows(identified(valid), PRICE_KEY, ARRIVAL_ORDER, history=with_arrival(history), run_id=run_id, run_ts=run_ts).transform(saved)
+    return history_after(annotated, with_arrival(history), PRICE_KEY).select(*HISTORY_COLUMNS)
+
+
+def with_arrival(history: DataFrame | None) -> DataFrame | None:
+    """Stored rows come before all new ones of their key, so their own arrival no longer matters."""
+    return history if history is None else history.withColumns({"landed_at": F.lit(None).cast("timestamp_ntz"), "file_path": F.lit(None).cast("string")})
 
 
 # ---------------------------------------------------------------- queries
@@ -241,22 +254,47 @@ def identify_price_rows(spark: SparkSession, root: str) -> DataFrame:
     return identified(typed).select("file_id", "source_row_number", "row_id", "record_hash")
 
 
-def version_price_rows(spark: SparkSession, root: str, history: DataFrame | None = None,
+def version_price_rows(spark: SparkSession, root: str, history: DataFrame | None = None, parsed_files: DataFrame | None = None,
                        run_id: str = DEFAULT_RUN_ID, run_ts=DEFAULT_RUN_TS) -> DataFrame:
-    """The type-2 price history after applying every registered file once."""
+    """The full type-2 price history after applying every registered file once (see price_history)."""
+    if history is not None or parsed_files is not None or run_id != DEFAULT_RUN_ID or run_ts != DEFAULT_RUN_TS:
+        return price_history(price_lines(spark, root), run_id, run_ts, history, parsed_files)
 
-    def build():
-        ann = price_history(price_lines(spark, root), run_id, run_ts, history)
+    def from_stored():
+        valid = stored_records(spark, root).filter(F.col("reject_reason").isNull())
+        ann = version_rows(identified(valid), PRICE_KEY, ARRIVAL_ORDER, run_id=run_id, run_ts=run_ts)
         return ann.filter(F.col("outcome") != "skipped").select(*HISTORY_COLUMNS)
 
-    if history is None and run_id == DEFAULT_RUN_ID and run_ts == DEFAULT_RUN_TS:
-        def from_stored():
-            valid = stored_records(spark, root).filter(F.col("reject_reason").isNull())
-            ann = version_rows(identified(valid), PRICE_KEY, ARRIVAL_ORDER, run_id=run_id, run_ts=run_ts)
-            return ann.filter(F.col("outcome") != "skipped").select(*HISTORY_COLUMNS)
+    return stored(spark, root, "bronze_price_history", ["price_lines"], from_stored)
+
+
+RUN_COLUMNS = ["row_id", *PRICE_KEY, "version", "is_latest", "superseded_by", *PRICE_MEASURES]
 
-        return stored(spark, root, "bronze_price_history", ["price_lines"], from_stored)
-    return build()
+
+def history_in_runs(lines: DataFrame, cut: _dt.datetime) -> DataFrame:
+    """The history after two runs: files that landed before `cut`, then all files over the stored history.
+
+    created_run and superseded_run tell which run made a version and which one its successor.
+    """
+    second_ts = DEFAULT_RUN_TS + _dt.timedelta(days=1)
+    early = lines.filter(F.col("landed_at") < F.lit(cut).cast("timestamp_ntz"))
+    first = price_history(early, "run-1", DEFAULT_RUN_TS).transform(saved)
+    parsed = registered_files(early).select("file_id").transform(saved)
+    both = price_history(lines, "run-2", second_ts, first, parsed)
+    ended = F.when(F.col("superseded_at") == F.lit(DEFAULT_RUN_TS).cast("timestamp_ntz"), 1).when(F.col("superseded_at").isNotNull(), 2)
+    return both.select(*RUN_COLUMNS, F.when(F.col("ingest_job_id") == "run-1", 1).otherwise(2).alias("created_run"), ended.alias("superseded_run"))
+
+
+def price_history_in_runs(spark: SparkSession, root: str, cut: _dt.datetime | None = None) -> DataFrame:
+    """The price history built in two runs, each version compared with the history of a single run."""
+    lines = price_lines(spark, root)
+    if cut is None:
+        low, high = lines.agg(F.min("landed_at"), F.max("landed_at")).first()
+        cut = (low + (high - low) / 10).replace(microsecond=0) if low else DEFAULT_RUN_TS
+    single = version_price_rows(spark, root).select(F.struct(*RUN_COLUMNS).alias("one"))
+    both = history_in_runs(lines, cut)
+    joined = both.join(single, both["row_id"] == F.col("one.row_id"), "left")
+    return joined.withColumn("same_in_one_run", F.struct(*RUN_COLUMNS).eqNullSafe(F.col("one"))).drop("one")
 
 
 LATEST_COLUMNS = [*PRICE_KEY, "row_id", "version", "modal_price", "min_price", "max_price", "arrivals"]

@@ -61,6 +61,12 @@ def typed_weather_rows(landings: DataFrame) -> DataFrame:
     return typed.join(files.drop("content"), ["file_path", "landed_at"], "inner").filter(F.col("date").isNotNull())
 
 
+def registered_landings(landings: DataFrame) -> DataFrame:
+    """Landings whose path and content did not land before."""
+    known = reg.first_seen(landings.select("file_path", "landed_at", path_content_id("file_path", "content").alias("file_id")))
+    return landings.join(known, ["file_path", "landed_at"], "left_semi")
+
+
 def parse_weather_records(spark: SparkSession, root: str) -> DataFrame:
     """Typed daily weather records with date, 16 measures and file geography."""
     return typed_weather_rows(weather_files(spark, root)).select(*PARSED_WEATHER_COLUMNS)
@@ -77,7 +83,7 @@ HISTORY_COLUMNS = [
 def weather_history(landings: DataFrame, history: DataFrame | None = None, run_id: str = DEFAULT_RUN_ID,
                     run_ts=DEFAULT_RUN_TS) -> DataFrame:
     """Annotated versioning of every daily weather row (see versioning.version_rows)."""
-    rows = typed_weather_rows(landings)
+    rows = typed_weather_rows(registered_landings(landings))
     if history is not None:
         rows = rows.join(history.select("file_id").distinct(), "file_id", "left_anti")
     rid = F.concat_ws(
