@@ -6,9 +6,8 @@ dart of a coordinate is its value. Two texts agree in a coordinate with the chan
 Jaccard similarity. Only darts are looked at, not shingles times coordinates, so long texts cost little.
 
 Bands of coordinates lead similar texts to shared buckets. In a bucket all members are compared with its
-first and last one, which ties most groups together. Texts still outside a bucket's largest group are
-compared with a member drawn from it, and what remains apart after that in full, but only between
-different groups. All links are checked on the shingles themselves.
+first and last one, which ties most groups together. Buckets that still hold several groups after that are
+compared in full, but only between different groups. All links are checked on the shingles themselves.
 """
 
 from __future__ import annotations
@@ -185,12 +184,6 @@ def still_apart(members: DataFrame, groups: DataFrame) -> DataFrame:
     return grouped.join(apart, "bucket").select("bucket", "key", "component", "size", (F.col("component") != F.col("main")).alias("outside")).transform(saved)
 
 
-def drawn_pairs(apart: DataFrame) -> DataFrame:
-    """Each text outside its bucket's largest group, with a member of that group, another one in each bucket."""
-    drawn = apart.filter("not outside").groupBy("bucket").agg(F.min_by("key", F.xxhash64("key", "bucket")).alias("other"))
-    return apart.filter("outside").join(drawn, "bucket").select(F.col("key").alias("a"), F.col("other").alias("b"))
-
-
 def links_between_groups(apart: DataFrame, sets: DataFrame, settings: Settings) -> DataFrame:
     """All similar pairs within a bucket whose texts are in different groups.
 
@@ -213,14 +206,12 @@ def group(members: DataFrame, sets: DataFrame, settings: Settings) -> DataFrame:
 
     ends = distinct_pairs(members.select(F.col("key").alias("a"), F.explode(F.array("first", "last")).alias("b")))
     links = alike(ends, sets, settings.similarity).transform(saved)
-    for find in (lambda apart: alike(distinct_pairs(drawn_pairs(apart)), sets, settings.similarity), lambda apart: links_between_groups(apart, sets, settings)):
-        groups = components(links).withColumnRenamed("node", "key")
-        apart = still_apart(members.select("bucket", "key"), groups)
-        if apart.isEmpty():
-            return groups
-        more = find(apart).transform(saved)
-        links = links.unionByName(more)
-    return groups if more.isEmpty() else components(links).withColumnRenamed("node", "key")
+    groups = components(links).withColumnRenamed("node", "key")
+    apart = still_apart(members.select("bucket", "key"), groups)
+    if apart.isEmpty():
+        return groups
+    more = links_between_groups(apart, sets, settings).transform(saved)
+    return groups if more.isEmpty() else components(links.unionByName(more)).withColumnRenamed("node", "key")
 
 
 def near_copies(docs: DataFrame, settings: Settings = Settings()) -> DataFrame:
