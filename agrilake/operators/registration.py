@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from agrilake.functions.hashing import sha256_hex
@@ -12,6 +12,7 @@ from agrilake.functions.paths import file_geography, last_part, name_any_date, n
 from agrilake.functions.text import place_key, utrim
 from agrilake.sources.landed import FILE_KEY, MAX_PAYLOAD_BYTES, file_checksums, file_line_stats
 from agrilake.sources.records import parse_array, parse_object
+from agrilake.storage import new_folder, saved
 
 BHAVCOPY_PREFIX = "BhavCopy_NCD_CO"
 BHAVCOPY_SUFFIX = ".xls"
@@ -42,9 +43,7 @@ def first_seen(files: DataFrame, id_col: str = "file_id") -> DataFrame:
 
 def jsonl_files(lines: DataFrame, max_bytes: int = MAX_PAYLOAD_BYTES, keep_payload: bool = True) -> DataFrame:
     """One row per landed JSONL file with identity, size, counts, period and (optionally) payload."""
-    sums = file_checksums(lines, max_bytes=max_bytes, keep_payload=keep_payload)
-    stats = file_line_stats(lines).drop("file_size_bytes")
-    files = sums.join(stats, FILE_KEY, "inner")
+    files = file_checksums(lines, max_bytes=max_bytes, keep_payload=keep_payload)
     return files.withColumns(
         {
             "checksum": F.col("file_id"),
@@ -167,37 +166,65 @@ def weather_file_rows(landings: DataFrame) -> DataFrame:
     return df.withColumn("partition_path", weather_partition())
 
 
-def register(candidates: DataFrame, registry: DataFrame | None, run_id: str, run_ts, columns: list[str]) -> DataFrame:
-    """Rows to append to a bronze file table: unseen ids only, stamped with the run."""
-    return _stamp(new_files(candidates, registry), run_id, run_ts).select(*columns)
+def outcomes(candidates: DataFrame, registry: DataFrame | None) -> DataFrame:
+    """The files a run sees, each with what becomes of it.
 
+    Ingested files are the first landing of each id that the registry lacks; every other one is skipped as a
+    duplicate. Files without readable text are errored.
+    """
+    fresh = new_files(candidates.select("file_id", *FILE_KEY), registry).select(*FILE_KEY, F.lit(True).alias("__new"))
+    unreadable = F.col("raw_payload").isNull() | ~F.is_valid_utf8(F.coalesce(F.col("raw_payload"), F.lit("")))
+    outcome = F.when(unreadable, "errored").when(F.col("__new"), "ingested").otherwise("skipped")
+    return candidates.join(fresh, FILE_KEY, "left").withColumn("outcome", outcome).drop("__new")
 
-def ingest_manifest(candidates: DataFrame, registry: DataFrame | None, run_id: str) -> DataFrame:
-    """One row summarising a registration run over `candidates`.
 
-    Ingested files are the first landing of each unseen id; every other file
-    is skipped as a duplicate checksum; files without a readable payload are
-    errored. Path lists are sorted.
-    """
-    fresh = new_files(candidates, registry).select(*FILE_KEY, F.lit(True).alias("__new"))
-    flagged = candidates.join(fresh, FILE_KEY, "left").withColumns(
-        {
-            "__err": F.col("raw_payload").isNull() | ~F.is_valid_utf8(F.coalesce(F.col("raw_payload"), F.lit(""))),
-        }
-    )
-    outcome = F.when(F.col("__err"), "errored").when(F.col("__new"), "ingested").otherwise("skipped")
-    t = flagged.withColumn("__o", outcome)
-    return t.agg(
+def run_summary(seen: DataFrame, run_id: str) -> DataFrame:
+    """One row that sums up a registration run, from the outcomes of its files. Path lists are sorted."""
+
+    def paths(outcome: str) -> F.Column:
+        return F.sort_array(F.collect_list(F.when(F.col("outcome") == outcome, F.col("file_path"))))
+
+    return seen.agg(
         F.count(F.lit(1)).alias("files_scanned"),
-        F.count_if(F.col("__o") == "ingested").alias("files_ingested"),
-        F.count_if(F.col("__o") == "skipped").alias("files_skipped"),
-        F.count_if(F.col("__o") == "errored").alias("files_errored"),
-        F.coalesce(F.sum(F.when(F.col("__o") == "ingested", F.col("row_count"))), F.lit(0)).cast("bigint").alias("total_rows_ingested"),
-        F.sort_array(F.collect_list(F.when(F.col("__o") == "ingested", F.col("file_path")))).alias("ingested_files"),
-        F.sort_array(F.collect_list(F.when(F.col("__o") == "skipped", F.col("file_path")))).alias("skipped_files"),
+        F.count_if(F.col("outcome") == "ingested").alias("files_ingested"),
+        F.count_if(F.col("outcome") == "skipped").alias("files_skipped"),
+        F.count_if(F.col("outcome") == "errored").alias("files_errored"),
+        F.coalesce(F.sum(F.when(F.col("outcome") == "ingested", F.col("row_count"))), F.lit(0)).cast("bigint").alias("total_rows_ingested"),
+        paths("ingested").alias("ingested_files"),
+        paths("skipped").alias("skipped_files"),
     ).select(F.lit(run_id).alias("run_id"), "*")
 
 
+def file_table(spark: SparkSession, table: str) -> DataFrame | None:
+    """The stored file table in a folder, or None before the first run."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{table}/files")
+    known = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+    return spark.read.parquet(f"{table}/files") if known else None
+
+
+def register_run(candidates: DataFrame, table: str, run_id: str, run_ts, columns: list[str]) -> DataFrame:
+    """Append the files that the table lacks, and the run's manifest; return every file seen with its outcome.
+
+    The table is a folder that grows with each run and is never rewritten. A run that fails before it wrote
+    its files can start again; one that fails after that finds them registered.
+    """
+    spark = candidates.sparkSession
+    staged = new_folder(spark, "seen_files")
+    candidates.write.parquet(staged)
+    seen = outcomes(spark.read.parquet(staged), file_table(spark, table))
+    flags = seen.select("file_id", *FILE_KEY, "row_count", "outcome").transform(saved)
+    fresh = flags.filter("outcome = 'ingested'").select(*FILE_KEY)
+    new = spark.read.parquet(staged).join(fresh, FILE_KEY, "left_semi")
+    _stamp(new, run_id, run_ts).select(*columns).write.mode("append").parquet(f"{table}/files")
+    run_summary(flags, run_id).write.mode("append").json(f"{table}/manifests")
+    return flags
+
+
+def appended(table: str, seen: DataFrame) -> DataFrame:
+    """The rows that the run which saw these files appended to its table."""
+    return file_table(seen.sparkSession, table).join(seen.filter("outcome = 'ingested'").select("file_id"), "file_id", "left_semi")
+
+
 def futures_files(rows: DataFrame, run_id: str, run_ts) -> DataFrame:
     """One bronze row per daily futures archive, with its first matching sheet and row count."""
     matches = F.col("member").startswith(BHAVCOPY_PREFIX) & F.col("member").endswith(BHAVCOPY_SUFFIX)

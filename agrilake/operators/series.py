@@ -7,6 +7,9 @@ import datetime as _dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from agrilake.operators.sinks import write_named_files
+from agrilake.storage import saved
+
 LOCAL_TZ = "Asia/Kolkata"
 
 
@@ -80,17 +83,14 @@ def expand_daily_series(responses: DataFrame, id_cols: list[str], measures: list
 
 
 def write_location_months(rows: DataFrame, out: str, measures: list[str]) -> DataFrame:
-    """Write one JSON array per target path (sorted by date, nulls kept); return path and day count.
+    """Write one JSON array to the file at each `path` (sorted by date, nulls kept); return path and day count.
 
-    Each target path becomes one output folder holding one file; writing
-    again replaces only the paths present in `rows`.
+    Writing again replaces the files that `rows` names and leaves the others.
     """
     day = F.struct(F.date_format("date", "yyyy-MM-dd").alias("date"), *[F.col(m) for m in measures])
     files = rows.groupBy("path").agg(
         F.to_json(F.sort_array(F.collect_list(day)), {"ignoreNullFields": "false"}).alias("value"),
         F.count(F.lit(1)).cast("int").alias("days"),
-    )
-    spark = rows.sparkSession
-    files.select("path", "value").repartition("path").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("path").text(out)
-    back = spark.read.text(out)
-    return back.select("path", F.json_array_length("value").cast("int").alias("days"))
+    ).transform(saved)
+    write_named_files(files.select(F.col("path").alias("target_path"), "value"), out, [])
+    return files.select("path", "days")

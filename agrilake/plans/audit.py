@@ -9,7 +9,7 @@ from agrilake.functions.numbers import first_number, plain_decimal, station_numb
 from agrilake.functions.text import canonical_state, place_key
 from agrilake.operators.parsing import PRICE_MEASURES
 from agrilake.plans import prices, trades
-from agrilake.sources.records import is_json_string, price_records, trade_records
+from agrilake.sources.records import is_json_string, price_objects, trade_records
 from agrilake.sources.tables import read_table
 
 # Reference SQL (DuckDB) for the three numeric-text styles: price measures written as JSON
@@ -86,7 +86,7 @@ GROUP BY state
 
 def canonicalize_states(spark: SparkSession, root: str) -> DataFrame:
     """Every state spelling of the price and trade feeds with its canonical lower-case name."""
-    p = price_records(prices.price_lines(spark, root)).select(F.col("fields")["state_name"].alias("state_raw"))
+    p = price_objects(prices.price_lines(spark, root)).select(F.col("fields")["state_name"].alias("state_raw"))
     t = trade_records(trades.trade_lines(spark, root)).select(F.col("fields")["state"].alias("state_raw"))
     raw = p.unionByName(t).filter(F.col("state_raw").isNotNull()).distinct()
     return raw.select("state_raw", canonical_state("state_raw").alias("canonical"))
@@ -107,18 +107,15 @@ def compare_counts(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
 
 def audit_state_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Price-feed and trade-feed record counts per canonical state."""
-    p = price_records(prices.price_lines(spark, root)).select(canonical_state(F.col("fields")["state_name"]).alias("state"))
+    p = price_objects(prices.price_lines(spark, root)).select(canonical_state(F.col("fields")["state_name"]).alias("state"))
     t = trade_records(trades.trade_lines(spark, root)).select(canonical_state(F.col("fields")["state"]).alias("state"))
     return compare_counts(p, t, "state")
 
 
 def standardize_price_numbers(spark: SparkSession, root: str) -> DataFrame:
     """Numeric text read in the market-price, first-number and station-cell styles."""
-    recs = price_records(prices.price_lines(spark, root))
-    texts = None
-    for m in PRICE_MEASURES:
-        s = recs.select(F.when(is_json_string("record", m), F.col("fields")[m]).alias("raw"))
-        texts = s if texts is None else texts.unionByName(s)
+    recs = price_objects(prices.price_lines(spark, root))
+    texts = recs.select(F.explode(F.array(*[F.when(is_json_string("record", m), F.col("fields")[m]) for m in PRICE_MEASURES])).alias("raw"))
     price = texts.filter(F.col("raw").isNotNull()).distinct().select(F.lit("price").alias("style"), "raw", plain_decimal("raw").alias("value"))
     cells = read_table(spark, root, "bulletin_grids").select(F.explode(F.flatten("cells")).alias("raw")).filter(F.col("raw").isNotNull()).distinct()
     first = cells.select(F.lit("first").alias("style"), "raw", first_number("raw").alias("value"))

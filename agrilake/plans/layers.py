@@ -2,7 +2,7 @@
 
 The pipeline is layered: bronze history, the market dimension, silver daily
 tables and gold features are each built once and then read by every later
-job, as stored tables would be. A layer is materialised to the cluster's
+job, as stored tables would be. A layer is written to the cluster's
 shared checkpoint folder (reliable storage, so it survives executor loss)
 the first time a job needs it, and reused while its input tables are
 unchanged: the key includes the size and modification time of every input
@@ -15,7 +15,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from agrilake.storage import saved
+from agrilake.storage import new_folder
 
 _STORED: dict[tuple, DataFrame] = {}
 
@@ -45,12 +45,16 @@ def _fingerprint(spark: SparkSession, root: str, tables: list[str]) -> tuple:
 
 
 def stored(spark: SparkSession, root: str, name: str, tables: list[str], build: Callable[[], DataFrame]) -> DataFrame:
-    """The layer `name` over `tables` under `root`, built and checkpointed once per session."""
+    """The layer `name` over `tables` under `root`, written as Parquet once per session.
+
+    Later jobs read only the columns they need.
+    """
     key = (spark.sparkContext.applicationId, root.rstrip("/"), name, _fingerprint(spark, root, tables))
     df = _STORED.get(key)
     if df is None:
-        df = saved(build())
-        _STORED[key] = df
+        path = new_folder(spark, name)
+        build().write.parquet(path)
+        df = _STORED[key] = spark.read.parquet(path)
     return df
 
 

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from agrilake.functions.hashing import sha256_hex
 from agrilake.functions.numbers import py_float_text
 from agrilake.functions.paths import month_folder
-from agrilake.functions.text import utrim
+from agrilake.functions.text import filename_stem, utrim
 from agrilake.operators.dimensions import market_id_of
 from agrilake.plans import documents, markets
+from agrilake.sources.html import query_param
 from agrilake.sources.tables import read_table
 
 PRICE_BASE_URL = "https://mandi-prices.example/SearchCmmMkt.aspx"
@@ -93,6 +94,46 @@ def request_grid(spark: SparkSession, root: str, start: _dt.date = DEFAULT_START
     return price_request_grid(commodity_entities(spark, root), start, end, base_url)
 
 
+TRADE_URL = "https://trade-prices.example/trade_data_list"
+FUTURES_URL = "https://futures-archive.example/bhavcopy"
+BULLETIN_URL = "https://agromet-bulletins.example/DistrictBulletin.php"
+
+
+def feed_requests(districts: DataFrame, start: _dt.date, end: _dt.date) -> DataFrame:
+    """Every request for trades, futures and district bulletins of the days from start to end.
+
+    districts: the state and district codes that have bulletins.
+    """
+    if end < start:
+        raise ValueError(f"bulletins need a range of days that runs forward, not {start} to {end}")
+    days = F.explode(F.sequence(F.lit(start), F.lit(end))).alias("day")
+    iso, none = F.date_format("day", "yyyy-MM-dd"), F.lit(None).cast("string")
+    one = districts.sparkSession.range(1).select(none.alias("state"), none.alias("district"), days)
+    form = ("language=en&stateName=--+All+--&apmcName=--+Select+APMCs+--&commodityName=--+Select+Commodity+--&fromDate=", "&toDate=")
+    query = F.concat(F.lit("?file_type_both=final&type_both=bhavcopy&bhavcopy_for=both&filedate_both="), F.date_format("day", "dd-MMM-yyyy"), F.lit("&format_both=file"))
+
+    def requests(rows: DataFrame, feed: str, url: F.Column, body: F.Column, file: F.Column) -> DataFrame:
+        return rows.select(F.lit(feed).alias("feed"), "state", "district", "day", url.alias("url"), body.alias("form"), F.concat(month_folder("day"), file).alias("target_path"))
+
+    def coded(column: str) -> F.Column:
+        return F.replace(F.url_encode(column), F.lit("+"), F.lit("%20"))
+
+    trades = requests(one, "trades", F.lit(TRADE_URL), F.concat(F.lit(form[0]), iso, F.lit(form[1]), iso), F.concat(iso, F.lit(".jsonl.gz")))
+    futures = requests(one, "futures", F.concat(F.lit(FUTURES_URL), query), none, F.concat(iso, F.lit(".zip")))
+    url = F.concat(F.lit(f"{BULLETIN_URL}?state="), coded("state"), F.lit("&district="), coded("district"), F.lit("&date="), iso, F.lit("&language=English"))
+    state = filename_stem("state")
+    file = F.concat(state, F.lit("/"), F.lower(F.concat_ws("_", state, filename_stem("district"), iso)), F.lit(".pdf"))
+    bulletins = requests(districts.select("state", "district", days), "bulletins", url, none, file)
+    return trades.unionByName(futures).unionByName(bulletins)
+
+
+def plan_feed_requests(spark: SparkSession, root: str, start: _dt.date = DEFAULT_START, end: _dt.date = DEFAULT_END) -> DataFrame:
+    """The requests that collect trades, futures and district bulletins, with the file that each one fills."""
+    options = documents.dropdown_options(spark, root).filter("select_id = 'seldist'")
+    districts = options.select(query_param("url", "sc").alias("state"), F.col("option_value").alias("district"))
+    return feed_requests(districts.filter("state <> ''").distinct(), start, end)
+
+
 def done_set(spark: SparkSession, root: str, cache_name: str) -> DataFrame:
     """Distinct trimmed non-empty entries of one done-set."""
     d = read_table(spark, root, "done_keys").filter(F.col("cache_name") == cache_name)

@@ -24,7 +24,7 @@ from agrilake.operators.versioning import history_after, key_window, version_row
 from agrilake.plans.common import DEFAULT_RUN_ID, DEFAULT_RUN_TS, work_dir
 from agrilake.plans.layers import stored
 from agrilake.sources.landed import FILE_KEY
-from agrilake.sources.records import files_without_records, is_json_string, price_records
+from agrilake.sources.records import files_without_records, is_json_string, price_objects, price_records
 from agrilake.sources.tables import read_table
 from agrilake.storage import saved
 
@@ -160,7 +160,12 @@ def stored_files(spark: SparkSession, root: str) -> DataFrame:
 def stored_records(spark: SparkSession, root: str) -> DataFrame:
     """Typed price records (accepted and rejected) of the table under root, stored once per session."""
     return stored(spark, root, "bronze_price_records", ["price_lines"],
-                  lambda: typed_records(price_lines(spark, root), stored_files(spark, root)))
+                  lambda: kept_columns(typed_records(price_lines(spark, root), stored_files(spark, root))))
+
+
+def kept_columns(typed: DataFrame) -> DataFrame:
+    """Typed columns only; the text of a record stays where it was rejected."""
+    return typed.withColumn("record", F.when(F.col("reject_reason").isNotNull(), F.col("record"))).drop("fields", "line_no")
 
 
 def identified(valid: DataFrame) -> DataFrame:
@@ -201,11 +206,12 @@ def with_arrival(history: DataFrame | None) -> DataFrame | None:
 # ---------------------------------------------------------------- queries
 
 
-def register_price_files(spark: SparkSession, root: str, registry: DataFrame | None = None,
+def register_price_files(spark: SparkSession, root: str, table: str | None = None,
                          run_id: str = DEFAULT_RUN_ID, run_ts=DEFAULT_RUN_TS) -> DataFrame:
-    """Bronze price file rows to append: every landed daily file whose checksum is new."""
-    cands = reg.price_file_rows(price_lines(spark, root))
-    return reg.register(cands, registry, run_id, run_ts, reg.PRICE_FILE_COLUMNS)
+    """Append every landed daily file whose checksum is new to the bronze file table; return those rows."""
+    table = table or work_dir(spark, "price_files")
+    seen = reg.register_run(reg.price_file_rows(price_lines(spark, root)), table, run_id, run_ts, reg.PRICE_FILE_COLUMNS)
+    return reg.appended(table, seen)
 
 
 def explode_price_payloads(spark: SparkSession, root: str) -> DataFrame:
@@ -379,7 +385,7 @@ def _json_text(key: str):
 
 def distinct_markets(spark: SparkSession, root: str) -> DataFrame:
     """Distinct (state, district, market) triples as written, all three non-empty JSON strings."""
-    recs = price_records(price_lines(spark, root))
+    recs = price_objects(price_lines(spark, root))
     cols = ["state_name", "district_name", "market_name"]
     t = recs.select(*[_json_text(c).alias(c) for c in cols])
     return t.filter(" AND ".join(f"{c} IS NOT NULL AND {c} != ''" for c in cols)).distinct()
@@ -387,7 +393,7 @@ def distinct_markets(spark: SparkSession, root: str) -> DataFrame:
 
 def normalize_market_names(spark: SparkSession, root: str) -> DataFrame:
     """Each distinct market name with its place key, URL slug and file-name stem."""
-    recs = price_records(price_lines(spark, root))
+    recs = price_objects(price_lines(spark, root))
     names = recs.select(_json_text("market_name").alias("market_name")).filter("market_name IS NOT NULL").distinct()
     return names.select("market_name", place_key("market_name").alias("place"), slug("market_name").alias("slug"),
                         filename_stem("market_name").alias("filename"))
@@ -395,7 +401,7 @@ def normalize_market_names(spark: SparkSession, root: str) -> DataFrame:
 
 def standardize_price_dates(spark: SparkSession, root: str, formats=PRICE_DATE_FORMATS) -> DataFrame:
     """Each distinct reported-date spelling with its parsed date and the format that read it."""
-    recs = price_records(price_lines(spark, root))
+    recs = price_objects(price_lines(spark, root))
     raw = recs.select(_json_text("reported_date").alias("raw")).filter("raw IS NOT NULL").distinct()
     return raw.select("raw", parse_date("raw", formats).alias("parsed"), matched_format("raw", formats).alias("matched_format"))
 
@@ -405,7 +411,7 @@ def check_constraints(spark: SparkSession, root: str) -> DataFrame:
     from agrilake.operators.quality import constraint_violations
 
     lines = price_lines(spark, root)
-    files = reg.register(reg.price_file_rows(lines), None, DEFAULT_RUN_ID, DEFAULT_RUN_TS, ["file_id", "file_path"])
+    files = reg.first_seen(reg.file_checksums(lines, keep_payload=False)).select("file_id", "file_path")
     hist = version_price_rows(spark, root)
     return constraint_violations(
         hist, "agmarknet_bronze_rows", id_col="row_id", key=PRICE_KEY,

@@ -35,11 +35,12 @@ def filename_geography(spark: SparkSession, root: str) -> DataFrame:
     return paths.select("file_path", *[geo[k].alias(k) for k in GEO_COLUMNS])
 
 
-def register_weather_files(spark: SparkSession, root: str, registry: DataFrame | None = None,
+def register_weather_files(spark: SparkSession, root: str, table: str | None = None,
                            run_id: str = DEFAULT_RUN_ID, run_ts=DEFAULT_RUN_TS) -> DataFrame:
-    """Bronze weather file rows to append: one per landing with an unseen checksum."""
-    cands = reg.weather_file_rows(weather_files(spark, root))
-    return reg.register(cands, registry, run_id, run_ts, reg.WEATHER_FILE_COLUMNS)
+    """Append every weather landing with an unseen checksum to the bronze file table; return those rows."""
+    table = table or work_dir(spark, "weather_files")
+    seen = reg.register_run(reg.weather_file_rows(weather_files(spark, root)), table, run_id, run_ts, reg.WEATHER_FILE_COLUMNS)
+    return reg.appended(table, seen)
 
 
 PARSED_WEATHER_COLUMNS = [

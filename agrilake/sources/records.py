@@ -80,14 +80,17 @@ def number_records(df: DataFrame, group: list[str], order: str, out: str) -> Dat
     )
 
 
+def price_objects(lines: DataFrame) -> DataFrame:
+    """Every JSON-object line of the price files: record (the trimmed line) and fields (its string map)."""
+    return objects_of(lines.select("file_path", "landed_at", "line_no", trimmed_line("line").alias("record")), "record")
+
+
 def price_records(lines: DataFrame) -> DataFrame:
-    """Every JSON-object line of the price files, numbered 1.. in line order per file.
+    """The price objects with source_row_number, which counts them from 1 in line order per file.
 
-    Columns: file_path, landed_at, line_no, source_row_number, record (the
-    trimmed line) and fields (its string map).
+    Numbering costs a shuffle and a second scan; jobs that don't need it read price_objects.
     """
-    recs = objects_of(lines.select("file_path", "landed_at", "line_no", trimmed_line("line").alias("record")), "record")
-    return number_records(recs, ["file_path", "landed_at"], "line_no", "source_row_number")
+    return number_records(price_objects(lines), ["file_path", "landed_at"], "line_no", "source_row_number")
 
 
 def objects_of(df: DataFrame, text_col: str) -> DataFrame:
