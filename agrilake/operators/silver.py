@@ -111,18 +111,18 @@ def fill_short_gaps(df: DataFrame, series: str, date_col: str, linear: list[str]
     """Fill runs of at most max_gap missing days between observed values.
 
     A calendar from each series' first to last date is built, then for each
-    measure the previous and next observed values are found with one window
-    pass each way. Linear measures interpolate by day; carried measures repeat
-    the previous value. Longer runs and edges stay null; observed values never
-    change. Adds imputed_count, the filled measures among `counted` (all by default).
+    measure the previous and next observed values are sought within max_gap days
+    each way, as a value further off can't end a short gap. Linear measures
+    interpolate by day; carried measures repeat the previous value. Longer runs
+    and edges stay null; observed values never change. Adds imputed_count, the filled measures among `counted` (all by default).
     """
     counted = [*linear, *carried] if counted is None else counted
     span = df.groupBy(series).agg(F.min(date_col).alias("__lo"), F.max(date_col).alias("__hi"))
     cal = span.select(series, F.explode(F.sequence("__lo", "__hi")).alias(date_col))
     full = cal.join(df, [series, date_col], "left")
     dnum = F.unix_date(F.col(date_col))
-    back = Window.partitionBy(series).orderBy(dnum).rowsBetween(Window.unboundedPreceding, -1)
-    fwd = Window.partitionBy(series).orderBy(dnum).rowsBetween(1, Window.unboundedFollowing)
+    back = Window.partitionBy(series).orderBy(dnum).rowsBetween(-max_gap, -1)
+    fwd = Window.partitionBy(series).orderBy(dnum).rowsBetween(1, max_gap)
     out_cols = {}
     flags = []
     for m in [*linear, *carried]:

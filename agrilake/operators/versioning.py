@@ -86,16 +86,17 @@ def version_rows(
     w = Window.partitionBy(*kcols).orderBy("__src", *order)
     prev = F.lag(hash_col).over(w)
     marked = both.withColumn("__keep", prev.isNull() | (F.col(hash_col) != prev) | (F.col("__src") == 0))
-    # One more pass over the same window: the running count of kept rows gives
-    # the version, the next kept row's id gives superseded_by. Skipped rows stay
-    # in place, so no filter-and-union copies the input plan.
+    # The running count of kept rows gives the version, the next kept row's id
+    # gives superseded_by. The latter looks back over the reverse order, as Spark
+    # would start a look ahead anew at each row. Skipped rows stay in place, so no
+    # filter-and-union copies the input plan.
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    after = w.rowsBetween(1, Window.unboundedFollowing)
+    back = Window.partitionBy(*kcols).orderBy(*[F.col(c).desc() for c in ("__src", *order)]).rowsBetween(Window.unboundedPreceding, -1)
     wall = Window.partitionBy(*kcols)
     base = F.coalesce(F.max("__v0").over(wall), F.lit(0))
     has_hist = F.max((F.col("__src") == 0).cast("int")).over(wall)
     kept_so_far = F.sum(F.col("__keep").cast("int")).over(upto)
-    nxt = F.first(F.when(F.col("__keep"), F.col(id_col)), ignorenulls=True).over(after)
+    nxt = F.last(F.when(F.col("__keep"), F.col(id_col)), ignorenulls=True).over(back)
     versioned = marked.withColumns({"__version": (base + kept_so_far - has_hist).cast("int"), "__next": nxt})
     is_hist = F.col("__src") == 0
     keep = F.col("__keep")

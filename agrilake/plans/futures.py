@@ -9,8 +9,10 @@ from agrilake.functions.hashing import hash32, pipe_join
 from agrilake.functions.text import utrim
 from agrilake.operators import registration as reg
 from agrilake.operators.parsing import typed_futures
-from agrilake.plans.common import DEFAULT_RUN_ID, DEFAULT_RUN_TS
+from agrilake.plans.common import DEFAULT_RUN_ID, DEFAULT_RUN_TS, work_dir
+from agrilake.plans.layers import stored
 from agrilake.sources.tables import read_table
+from agrilake.storage import saved
 
 # Reference SQL (DuckDB) for the sorted distinct symbols of each archive's chosen sheet.
 DISTINCT_FUTURES_SYMBOLS_SQL = """
@@ -69,16 +71,22 @@ def futures_rows(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "futures_rows")
 
 
-def register_futures_files(spark: SparkSession, root: str, registry: DataFrame | None = None,
+FUTURES_FILE_COLUMNS = [
+    "file_id", "original_filename", "file_path", "reported_date", "year", "month", "data_format", "member",
+    "row_count", "partition_path", "ingest_job_id", "ingest_ts",
+]
+
+
+def register_futures_files(spark: SparkSession, root: str, table: str | None = None,
                            run_id: str = DEFAULT_RUN_ID, run_ts=DEFAULT_RUN_TS) -> DataFrame:
-    """One bronze row per daily archive not yet registered, with its matching sheet."""
-    files = reg.futures_files(futures_rows(spark, root), run_id, run_ts)
-    if registry is not None:
-        files = files.join(registry.select("file_id").distinct(), "file_id", "left_anti")
-    return files.select(
-        "file_id", "original_filename", "file_path", "reported_date", "year", "month", "data_format", "member",
-        "row_count", "partition_path", "ingest_job_id", "ingest_ts",
-    )
+    """Append each daily archive that is new, with its matching sheet, to the bronze file table; return those rows."""
+    table = table or work_dir(spark, "futures_files")
+    files, known = reg.futures_files(futures_rows(spark, root), run_id, run_ts), reg.file_table(spark, table)
+    if known is not None:
+        files = files.join(known.select("file_id"), "file_id", "left_anti")
+    new = files.select(*FUTURES_FILE_COLUMNS).transform(saved)
+    new.write.mode("append").parquet(f"{table}/files")
+    return new
 
 
 def futures_quotes(rows: DataFrame) -> DataFrame:
@@ -90,10 +98,8 @@ def futures_quotes(rows: DataFrame) -> DataFrame:
 
 def load_futures_rows(spark: SparkSession, root: str) -> DataFrame:
     """Futures quotes from the first matching sheet of each archive."""
-    return futures_quotes(futures_rows(spark, root)).select(
-        "row_id", "file_id", "crop_name", "contract_type", "price_value", "unit", "date_utc",
-        "original_record_index", "parse_warnings",
-    )
+    columns = ["row_id", "file_id", "crop_name", "contract_type", "price_value", "unit", "date_utc", "original_record_index", "parse_warnings"]
+    return stored(spark, root, "bronze_futures_rows", ["futures_rows"], lambda: futures_quotes(futures_rows(spark, root)).select(*columns))
 
 
 def distinct_futures_symbols(spark: SparkSession, root: str, normalise: bool = True) -> DataFrame:

@@ -244,8 +244,12 @@ def parse_price_records(spark: SparkSession, root: str) -> DataFrame:
 
 def quarantine_price_records(spark: SparkSession, root: str) -> DataFrame:
     """Rejected price records with file, position, reason and raw text."""
-    typed = stored_records(spark, root)
-    return typed.filter(F.col("reject_reason").isNotNull()).select("file_id", "source_row_number", "reject_reason", "record")
+
+    def build() -> DataFrame:
+        rejected = stored_records(spark, root).filter(F.col("reject_reason").isNotNull())
+        return rejected.select("file_id", "source_row_number", "reject_reason", "record")
+
+    return stored(spark, root, "price_quarantine", ["price_lines"], build)
 
 
 def flag_price_quality(spark: SparkSession, root: str) -> DataFrame:
@@ -320,7 +324,11 @@ def price_version_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def parse_manifest(spark: SparkSession, root: str) -> DataFrame:
-    """Per-file and total counts of inserted, skipped, superseding and rejected records."""
+    """Per-file and total counts of inserted, skipped, superseding and rejected records, kept with each file's status."""
+    return stored(spark, root, "price_parse_manifest", ["price_lines"], lambda: parse_counts(spark, root))
+
+
+def parse_counts(spark: SparkSession, root: str) -> DataFrame:
     files = stored_files(spark, root)
     typed = stored_records(spark, root)
     ann = version_rows(identified(typed.filter(F.col("reject_reason").isNull())), PRICE_KEY, ARRIVAL_ORDER)
