@@ -1,7 +1,8 @@
 """Quality rules: word counts first, then how well zstandard compresses a text and its parts.
 
 Repetitive text compresses far better than prose, noise far worse. Short texts compress badly whatever
-they say, so each length band has limits of its own. Chunks of fixed size catch a bad stretch that a
+they say, so each length band has limits of its own. Lengths and ratios are those of a form with one byte
+for each letter, so that Cyrillic or Devanagari prose is judged like Latin prose. Chunks of fixed size catch a bad stretch that a
 long text would hide in its average: a text goes if more than a share of its chunks are out of bounds.
 """
 
@@ -66,6 +67,25 @@ def word_statistics(data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarr
     }
 
 
+def one_byte_letters(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The texts with a single byte for each letter of an alphabet, which is its place in its block of 128.
+
+    Ideographs and Hangul syllables (from U+2E80 on) say more than a letter does and keep their UTF-8 bytes.
+    """
+    if not (data >= 0x80).any():
+        return data, offsets
+    padded = np.append(data, np.zeros(2, np.uint8))
+    after, second = (padded[i : i + len(data)] for i in (1, 2))
+    follows = (after & 0xC0) == 0x80
+    pairs = np.flatnonzero((data >= 0xC2) & (data < 0xE0) & follows)
+    triples = np.flatnonzero((data >= 0xE0) & ((data < 0xE2) | ((data == 0xE2) & (after < 0xBA))) & follows & ((second & 0xC0) == 0x80))
+    keep, out = np.ones(len(data), bool), data.copy()
+    keep[pairs] = keep[triples] = keep[triples + 1] = False
+    last = np.concatenate([pairs + 1, triples + 2])
+    out[last] = 0x80 | (data[last - 1] & 1) << 6 | data[last] & 0x3F
+    return out[keep], prefix_sum(keep)[offsets]
+
+
 def compression(data: np.ndarray, offsets: np.ndarray, limits: Limits) -> dict[str, np.ndarray]:
     """The ratio of each whole text (0 if empty), and the share of its full chunks that are out of bounds."""
     squeeze = zstandard.ZstdCompressor(level=limits.level, write_checksum=False, write_content_size=False).compress
@@ -87,6 +107,7 @@ def judge(column: pa.Array, limits: Limits = Limits()) -> dict[str, np.ndarray]:
     data, offsets = flat(column)
     out = word_statistics(data, offsets)
     failed = (out["n_words"] < limits.least_words) | (100 * out["n_repeat_words"] > limits.most_repeat_percent * out["n_words"])
+    data, offsets = one_byte_letters(data, offsets)
     out |= {"base_failed": failed} | compression(data, offsets, limits)
     band = np.searchsorted([b.most_bytes for b in limits.bands], np.diff(offsets))
     low, high = (np.array([getattr(b, side) for b in limits.bands])[band] for side in ("low", "high"))

@@ -54,6 +54,16 @@ def test_quality_counts_and_verdicts(spark):
     assert {r.doc_id for r in kept.collect()} == {i for i, r in got.items() if r.kept}
 
 
+@pytest.mark.parametrize("alphabet", ["abcdefghijklmnopqrstuvwxyz", "абвгдежзийклмнопрстуфхцчшщы", "αβγδεζηθικλμνξοπρστυφχψωάέ", "कखगघचछजझटठडढणतथदधनपफबभमयरल"])
+def test_clean_texts_of_any_alphabet_are_kept(alphabet):
+    """Made-up words with common and rare letters, of which some are used far more than others."""
+    draw = np.random.default_rng(4)
+    letters = (26 * draw.random((5000, 9)) ** 2.5).astype(int)
+    words = ["".join(alphabet[i] for i in x[: 2 + at % 8]) for at, x in enumerate(letters)]
+    text = " ".join(words[i] for i in (5000 * draw.random(500) ** 5).astype(int))
+    assert quality_rules.judge(pa.array([text]))["kept"].all()
+
+
 def test_exact_copies(spark):
     texts = ["a", "b", "a", None, "", "c", "a ", "b", "a"] + ["hot"] * 300
     rows = exact_dedup.decide(frame(spark, texts)).collect()
