@@ -3,12 +3,14 @@
 Repetitive text compresses far better than prose, noise far worse. Short texts compress badly whatever
 they say, so each length band has limits of its own. Lengths and ratios are those of a form with one byte
 for each letter, so that Cyrillic or Devanagari prose is judged like Latin prose. Chunks of fixed size catch a bad stretch that a
-long text would hide in its average: a text goes if more than a share of its chunks are out of bounds.
+long text would hide in its average: a text goes if more than a share of its chunks are out of bounds, or
+several in a row, however long it is.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +38,7 @@ class Limits:
     chunk_low: float = 1.3
     chunk_high: float = 2.5
     bad_chunk_share: float = 0.25
+    bad_chunk_run: int = 2
     level: int = 3
     least_words: int = 50
     most_repeat_percent: int = 50
@@ -87,19 +90,23 @@ def one_byte_letters(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray,
 
 
 def compression(data: np.ndarray, offsets: np.ndarray, limits: Limits) -> dict[str, np.ndarray]:
-    """The ratio of each whole text (0 if empty), and the share of its full chunks that are out of bounds."""
+    """The ratio of each whole text (0 if empty), the share of its chunks that are out of bounds, and their longest run.
+
+    The last chunk ends with the text and may overlap the one before. A text no longer than a chunk has none.
+    """
     squeeze = zstandard.ZstdCompressor(level=limits.level, write_checksum=False, write_content_size=False).compress
     whole, view = memoryview(data), limits.chunk_bytes
-    ratio, bad = np.zeros(len(offsets) - 1), np.zeros(len(offsets) - 1)
+    ratio, share, run = np.zeros(len(offsets) - 1), np.zeros(len(offsets) - 1), np.zeros(len(offsets) - 1, np.int64)
     for i, (a, b) in enumerate(zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)):
         if a == b:
             continue
         ratio[i] = (b - a) / len(squeeze(whole[a:b]))
-        full = range(a, b - view + 1, view)
-        if len(full) > 1:
-            ratios = [view / len(squeeze(whole[x : x + view])) for x in full]
-            bad[i] = sum(not limits.chunk_low <= x <= limits.chunk_high for x in ratios) / len(ratios)
-    return {"ratio": ratio, "bad_chunks": bad}
+        if b - a > view:
+            ratios = [view / len(squeeze(whole[x : x + view])) for x in [*range(a, b - view, view), b - view]]
+            bad = [not limits.chunk_low <= x <= limits.chunk_high for x in ratios]
+            share[i] = sum(bad) / len(bad)
+            run[i] = max(len(list(same)) if x else 0 for x, same in groupby(bad))
+    return {"ratio": ratio, "bad_chunks": share, "bad_run": run}
 
 
 def judge(column: pa.Array, limits: Limits = Limits()) -> dict[str, np.ndarray]:
@@ -109,9 +116,10 @@ def judge(column: pa.Array, limits: Limits = Limits()) -> dict[str, np.ndarray]:
     failed = (out["n_words"] < limits.least_words) | (100 * out["n_repeat_words"] > limits.most_repeat_percent * out["n_words"])
     data, offsets = one_byte_letters(data, offsets)
     out |= {"base_failed": failed} | compression(data, offsets, limits)
+    run = out.pop("bad_run")
     band = np.searchsorted([b.most_bytes for b in limits.bands], np.diff(offsets))
     low, high = (np.array([getattr(b, side) for b in limits.bands])[band] for side in ("low", "high"))
-    good = (out["ratio"] >= low) & (out["ratio"] <= high) & (out["bad_chunks"] <= limits.bad_chunk_share)
+    good = (out["ratio"] >= low) & (out["ratio"] <= high) & (out["bad_chunks"] <= limits.bad_chunk_share) & (run < limits.bad_chunk_run)
     return out | {"kept": good & ~failed}
 
 

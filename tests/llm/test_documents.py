@@ -1,5 +1,6 @@
 """Operators on documents against plain Python versions, on small rows made up for the tests."""
 
+import base64
 import hashlib
 import re
 from collections import Counter
@@ -64,6 +65,14 @@ def test_clean_texts_of_any_alphabet_are_kept(alphabet):
     assert quality_rules.judge(pa.array([text]))["kept"].all()
 
 
+def test_a_stretch_of_noise_is_found_in_texts_of_any_length():
+    """The noise is random bytes in base64, made up for the test."""
+    noise = base64.b64encode(np.random.default_rng(3).bytes(27_000)).decode()
+    long, short = prose(1, 30_000), prose(2, 300)
+    texts = [long, long[:80_000] + noise + long[80_000:], short, short + " " + noise[:1900]]
+    assert quality_rules.judge(pa.array(texts))["kept"].tolist() == [True, False, True, False]
+
+
 def test_exact_copies(spark):
     texts = ["a", "b", "a", None, "", "c", "a ", "b", "a"] + ["hot"] * 300
     rows = exact_dedup.decide(frame(spark, texts)).collect()
