@@ -70,7 +70,8 @@ def index_shard(table: pa.Table) -> pa.Table:
     keys = keys_of(digests)
     levels = build_hash(keys)
     order = np.argsort(slots(keys, levels))
-    columns = {k: [table[k].to_numpy()[order].astype(np.int64).tobytes()] for k in ("keep_id", "keep_row", "copies")}
+    columns = {k: [table[k].fill_null(-1).to_numpy()[order].tobytes()] for k in ("keep_id", "keep_row", "copies")}
+    columns["keep_known"] = [table["keep_id"].is_valid().to_numpy()[order].tobytes()]
     return pa.table(
         {
             "shard": table["shard"][:1],
@@ -101,20 +102,20 @@ def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for i in range(batch.num_rows):
             block = batch.slice(i, 1).to_pylist()[0]
             digests, ids, rows = np.frombuffer(block["digests"], DIGEST), np.frombuffer(block["ids"], np.int64), np.frombuffer(block["rows"], np.int64)
-            found, values = np.zeros(len(ids), bool), {k: np.zeros(len(ids), np.int64) for k in ("keep_id", "keep_row", "copies")}
+            found, known, values = np.zeros(len(ids), bool), np.zeros(len(ids), bool), {k: np.zeros(len(ids), np.int64) for k in ("keep_id", "keep_row", "copies")}
             if block["bits"]:
                 cuts = np.cumsum(block["widths"])
                 bits = np.unpackbits(np.frombuffer(block["bits"], np.uint8), count=int(cuts[-1])).astype(bool)
                 slot = slots(keys_of(digests), np.split(bits, cuts[:-1]))
                 found = (slot >= 0) & (np.frombuffer(block["slot_digests"], DIGEST)[slot] == digests)
                 values = {k: np.frombuffer(block[k], np.int64)[slot] for k in values}
-            missing = ~found
+                known = found & np.frombuffer(block["keep_known"], bool)[slot]
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(ids, mask=~np.frombuffer(block["known"], bool)),
                     pa.array(rows),
                     pa.FixedSizeBinaryArray.from_buffers(pa.binary(32), len(ids), [None, pa.py_buffer(block["digests"])]).cast(pa.binary()),
-                    *(pa.array(v, mask=missing) for v in values.values()),
+                    *(pa.array(v, mask=~(known if k == "keep_id" else found)) for k, v in values.items()),
                 ],
                 ["doc_id", "row", "digest", *values],
             )
@@ -142,7 +143,7 @@ def find_copies(rows: DataFrame, history: DataFrame) -> DataFrame:
     index = (
         history.select(shard, "*")
         .groupBy("shard")
-        .applyInArrow(index_shard, "shard int, widths array<int>, bits binary, slot_digests binary, keep_id binary, keep_row binary, copies binary")
+        .applyInArrow(index_shard, "shard int, widths array<int>, bits binary, slot_digests binary, keep_id binary, keep_row binary, copies binary, keep_known binary")
     )
     blocks = rows.select(shard, "*").repartitionByRange("shard", "row").sortWithinPartitions("shard").mapInArrow(pack, "shard int, digests binary, ids binary, known binary, rows binary")
     found = blocks.join(index, "shard", "left").drop("shard").mapInArrow(look_up, "doc_id long, row long, digest binary, keep_id long, keep_row long, copies long").transform(saved)

@@ -91,6 +91,18 @@ def test_exact_copies(spark):
     assert exact_dedup.decide(frame(spark, [])).count() == 0
 
 
+def test_exact_copies_with_null_and_large_ids(spark):
+    large = 2**60 + 1
+    rows = [(None, "no id"), (None, "no id"), (large, "large"), (large + 1, "large"), (None, "both"), (large + 2, "both"), (None, "once")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    expected = {"no id": None, "large": large + 1, "both": large + 2, "once": None}
+    assert {(r.text, r.doc_id) for r in exact_dedup.drop_copies(docs).collect()} == set(expected.items())
+    assert exact_dedup.drop_copies(docs).count() == len(expected)
+    names = {hashlib.sha256(t.encode()).hexdigest(): t for t in expected}
+    found = exact_dedup.decide(docs).collect()
+    assert all(r.keep_id == expected[names[r.text_sha256]] for r in found) and sum(r.kept for r in found) == len(expected)
+
+
 def test_perfect_hash_places_each_key_once():
     keys = np.unique(np.random.default_rng(2).integers(0, 1 << 63, 5000).astype(np.uint64))
     levels = exact_dedup.build_hash(keys)
