@@ -7,7 +7,8 @@ Jaccard similarity. Only darts are looked at, not shingles times coordinates, so
 
 Bands of coordinates lead similar texts to shared buckets. In a bucket all members are compared with its
 first and last one, which ties most groups together. Buckets that still hold several groups after that are
-compared in full, but only between different groups. All links are checked on the shingles themselves.
+compared in full, but only between different groups. Where a bucket is too large for one task, a join on the
+rarest shingles finds every pair that can be similar. All links are checked on the shingles themselves.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ from agrilake.llm.texts import BASE, Texts, flat, free_name, mix, slices
 from agrilake.storage import saved
 
 WORDS = 5
+#: Shingles are counted by this many leading bits of their hash.
+COUNT_BITS = 20
 
 
 @dataclass(frozen=True)
@@ -33,6 +36,7 @@ class Settings:
     """At a similarity of 0.8, two texts miss every shared bucket with a chance of 5 in 100,000.
 
     counted: a shingle weighs as often as it occurs; else each weighs 1, and similarity is that of sets.
+    chunk: the most texts of a bucket that one task compares with each other.
     """
 
     similarity: float = 0.8
@@ -154,22 +158,20 @@ def alike(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
 
 
 def compare_apart(similarity: float):
-    """Compare the members of a bucket that are outside its main group with the members of one chunk."""
+    """Compare the members of a bucket that are outside its main group with all its members."""
 
     def run(table: pa.Table) -> pa.Table:
         rows = table.select(["key", "component", "outside"]).to_pylist()
         sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in table["shingles"].combine_chunks()]
-        members = [i for i, x in enumerate(rows) if not x["outside"]]
-        sizes = np.array([len(sets[i]) for i in members], np.int64)
-        owner, all_ = np.repeat(np.arange(len(members)), sizes), np.concatenate([sets[i] for i in members]) if members else np.zeros(0, np.uint64)
+        sizes = np.array([len(x) for x in sets], np.int64)
+        owner, all_ = np.repeat(np.arange(len(sets)), sizes), np.concatenate(sets)
         pairs = []
-        for i, x in enumerate(rows):
+        for own, x in zip(sets, rows):
             if x["outside"]:
-                own = sets[i]
                 hit = own[np.minimum(np.searchsorted(own, all_), len(own) - 1)] == all_
-                both = np.bincount(owner[hit], minlength=len(members))
+                both = np.bincount(owner[hit], minlength=len(sets))
                 close = np.flatnonzero(both >= similarity * (len(own) + sizes - both))
-                pairs += [(x["key"], rows[members[j]]["key"]) for j in close if rows[members[j]]["component"] != x["component"]]
+                pairs += [(x["key"], rows[j]["key"]) for j in close if rows[j]["component"] != x["component"]]
         a, b = zip(*pairs) if pairs else ((), ())
         return pa.table({"a": pa.array(a, pa.binary()), "b": pa.array(b, pa.binary())})
 
@@ -184,18 +186,77 @@ def still_apart(members: DataFrame, groups: DataFrame) -> DataFrame:
     return grouped.join(apart, "bucket").select("bucket", "key", "component", "size", (F.col("component") != F.col("main")).alias("outside")).transform(saved)
 
 
+def shingle_counts(sets: DataFrame) -> np.ndarray:
+    """How many shingles of all texts begin with each value of COUNT_BITS bits: a table of fixed size."""
+    parts = 16
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(1 << COUNT_BITS, np.int64)
+        for part in slices(batches, "shingles", 8_000_000):
+            seen += np.bincount((flat(part["shingles"])[0].view(np.uint64) >> np.uint64(64 - COUNT_BITS)).astype(np.int64), minlength=len(seen))
+        yield pa.RecordBatch.from_arrays([pa.array(range(parts), pa.int32()), pa.array([x.tobytes() for x in np.split(seen, parts)], pa.binary())], ["part", "counts"])
+
+    def add(table: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(x.as_buffer(), np.int64) for x in table["counts"])
+        return pa.table({"part": table["part"][:1], "counts": pa.array([total.tobytes()], pa.binary())})
+
+    found = sets.select("shingles").mapInArrow(count, "part int, counts binary").groupBy("part").applyInArrow(add, "part int, counts binary").collect()
+    return np.concatenate([np.frombuffer(x.counts, np.int64) for x in sorted(found, key=lambda x: x.part)] or [np.zeros(1 << COUNT_BITS, np.int64)])
+
+
+def rarest(texts: DataFrame, counts: np.ndarray, similarity: float) -> DataFrame:
+    """The rarest shingles of each text, with their places in its order from rare to common.
+
+    Two similar texts share so many shingles that the first one they share stands early in both: within the
+    rarest 1 - s of the longer text, and within the rarest (1 - s) / (1 + s) of the shorter one (`early`).
+    """
+    sent = texts.sparkSession.sparkContext.broadcast(counts)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, "shingles"):
+            data, offsets = flat(part["shingles"])
+            found, cuts = data.view(np.uint64), offsets // 8
+            sizes = np.diff(cuts)
+            owner = np.repeat(np.arange(len(sizes)), sizes)
+            found = found[np.lexsort([found, sent.value[(found >> np.uint64(64 - COUNT_BITS)).astype(np.int64)], owner])]
+            place = np.arange(len(found)) - cuts[owner]
+            late, early = (sizes - np.ceil(share * sizes - 1e-6).astype(np.int64) for share in (similarity, 2 * similarity / (1 + similarity)))
+            at = np.flatnonzero(place <= late[owner])
+            own = owner[at]
+            names = ["key", "component", "outside"]
+            columns = [part[x].take(pa.array(own)) for x in names]
+            made = [pa.array(x) for x in (found[at].view(np.int64), sizes[own], place[at], place[at] <= early[own])]
+            yield pa.RecordBatch.from_arrays([*columns, *made], [*names, "shingle", "size", "place", "early"])
+
+    return texts.select("key", "component", "outside", "shingles").mapInArrow(run, "key binary, component binary, outside boolean, shingle long, size long, place long, early boolean")
+
+
+def pairs_by_rarest(texts: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Pairs a, b of texts in different groups, at least one of them `outside`, among which are all similar ones.
+
+    What two texts share comes at or after the first shingle they share, so its places limit how much that is.
+    """
+    rows = rarest(texts.join(sets, "key"), shingle_counts(sets), similarity).transform(saved)
+    short = rows.filter("early").select(F.col("key").alias("a"), F.col("component").alias("group"), F.col("outside").alias("any"), "shingle", F.col("size").alias("n"), F.col("place").alias("at"))
+    partners = F.when(F.col("outside"), F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(True)))
+    long = rows.select(F.col("key").alias("b"), "component", F.explode(partners).alias("any"), "shingle", "size", "place")
+    shared = F.least(F.col("n") - F.col("at"), F.col("size") - F.col("place"))
+    can_be = (F.col("n") <= F.col("size")) & (shared * (1 + similarity) >= similarity * (F.col("n") + F.col("size")) - 1e-6)
+    return short.join(long, ["shingle", "any"]).filter((F.col("group") != F.col("component")) & can_be).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
 def links_between_groups(apart: DataFrame, sets: DataFrame, settings: Settings) -> DataFrame:
     """All similar pairs within a bucket whose texts are in different groups.
 
-    Each such pair has a text outside the bucket's largest group. These few go to every chunk of the bucket,
-    and all members to one chunk each, so no task gets a whole bucket, and no pair within a group is made.
+    Each such pair has a text outside the bucket's largest group, so no pair within that group is made. One
+    task compares a bucket of up to `chunk` texts; the texts of larger ones are joined by their rarest shingles.
     """
-    rows = apart.withColumn("chunks", F.ceil(F.col("size") / settings.chunk).cast("int"))
-    own = F.pmod(F.xxhash64("key"), F.col("chunks")).cast("int")
-    dealt = rows.select("bucket", "key", "component", F.lit(False).alias("outside"), own.alias("chunk")).unionByName(
-        rows.filter("outside").select("bucket", "key", "component", "outside", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("chunk"))
-    )
-    return dealt.join(sets, "key").groupBy("bucket", "chunk").applyInArrow(compare_apart(settings.similarity), "a binary, b binary").distinct()
+    small = apart.filter(F.col("size") <= settings.chunk).select("bucket", "key", "component", "outside")
+    links = small.join(sets, "key").groupBy("bucket").applyInArrow(compare_apart(settings.similarity), "a binary, b binary").distinct()
+    large = apart.filter(F.col("size") > settings.chunk).groupBy("key", "component").agg(F.max("outside").alias("outside"))
+    if large.isEmpty():
+        return links
+    return links.unionByName(alike(pairs_by_rarest(large, sets, settings.similarity), sets, settings.similarity))
 
 
 def group(members: DataFrame, sets: DataFrame, settings: Settings) -> DataFrame:

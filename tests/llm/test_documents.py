@@ -156,6 +156,36 @@ def test_groups_apart_in_a_bucket_are_compared_in_full(spark):
     assert len(groups) == len(sets) and len({bytes(r.component) for r in groups}) == 1
 
 
+def test_a_large_bucket_of_one_template_is_split(spark, monkeypatch):
+    """Pages share 75 % of their shingles with all others, and some are near copies of another page."""
+    draw = np.random.default_rng(6)
+    new = lambda n: draw.integers(0, 1 << 64, n, np.uint64)
+    template, sets = new(300), []
+    for i in range(300):
+        own = new(100 + i % 7)
+        sets.append(np.concatenate([template, own]))
+        if i % 10 == 0:
+            sets.append(np.concatenate([template, own[: 60 + i // 10], new(i // 5)]))
+    expected = {(i, j) for i, x in enumerate(sets) for j in range(i) if (both := len(np.intersect1d(x, sets[j]))) >= 0.8 * (len(x) + len(sets[j]) - both)}
+    assert 10 < len(expected) < 60
+    names = [i.to_bytes(16, "big") for i in range(len(sets))]
+    table = spark.createDataFrame([(k, np.sort(x).tobytes()) for k, x in zip(names, sets)], "key binary, shingles binary")
+    apart = spark.createDataFrame([(1, k, k, len(sets), k != names[0]) for k in names], "bucket long, key binary, component binary, size long, outside boolean")
+    most, compare = 50, near_dedup.compare_apart
+
+    def bounded(similarity):
+        def run(rows):
+            assert rows.num_rows <= most
+            return compare(similarity)(rows)
+
+        return run
+
+    monkeypatch.setattr(near_dedup, "compare_apart", bounded)
+    links = near_dedup.links_between_groups(apart, table, near_dedup.Settings(chunk=most)).collect()
+    found = {tuple(sorted((names.index(bytes(r.a)), names.index(bytes(r.b))), reverse=True)) for r in links}
+    assert found == expected
+
+
 @pytest.mark.parametrize("counted", [False, True])
 def test_signatures_agree_as_often_as_sets(counted):
     a, b = (" ".join(WORDS[i : i + 300]) + " again and again and" * 3 for i in (0, 20))
