@@ -303,18 +303,22 @@ def with_class(rows: DataFrame, component: Column) -> DataFrame:
 
 
 def drop_near_copies(docs: DataFrame, settings: Settings = Settings()) -> DataFrame:
-    """One document of each class, with all its columns. Of rows that share doc_id and text, one stays."""
-    one, rows = free_name(docs, "kept_id"), free_name(docs, "kept_rows")
-    found = near_copies(docs, settings).groupBy(F.col("doc_id").alias(one)).agg(F.max("kept").alias("kept"), F.count("*").alias(rows))
-    found = found.filter("kept").drop("kept").transform(saved)
+    """One document of each class, with all its columns. Rows are told apart by doc_id and text; of equal ones, one stays."""
+    one, digest, rows = (free_name(docs, name) for name in ("kept_id", "text_digest", "kept_rows"))
+    text = F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256))
+    named = docs.select(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", text.alias("digest")).alias("doc_id"), "text")
+    found = near_copies(named, settings).groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count("*").alias(rows)).filter("kept")
+    found = found.select(F.col("doc_id.doc_id").alias(one), F.col("doc_id.digest").alias(digest), rows).transform(saved)
+    tagged = docs.withColumn(digest, text)
 
     def stay(found: DataFrame) -> DataFrame:
-        return docs.join(found, F.col("doc_id").eqNullSafe(F.col(one)), "left_semi")
+        return tagged.join(found, (tagged[digest] == found[digest]) & tagged["doc_id"].eqNullSafe(found[one]), "left_semi")
 
+    kept = stay(found.filter(F.col(rows) == 1))
     repeated = found.filter(F.col(rows) > 1)
-    if repeated.isEmpty():
-        return stay(found)
-    return stay(found.filter(F.col(rows) == 1)).unionByName(stay(repeated).dropDuplicates(["doc_id", "text"]))
+    if not repeated.isEmpty():
+        kept = kept.unionByName(stay(repeated).dropDuplicates([digest, "doc_id"]))
+    return kept.drop(digest)
 
 
 def near_dedup(spark: SparkSession, root: str) -> DataFrame:

@@ -147,6 +147,13 @@ def test_near_copies(spark):
     assert near_dedup.near_copies(frame(spark, [])).count() == 0
 
 
+def test_near_copies_with_shared_and_null_ids(spark):
+    one, two = prose(21, 300), prose(22, 300)
+    rows = [(None, one), (None, one + " end"), (7, two), (7, two + " end"), (7, two + " end"), (None, prose(23, 300))]
+    left = near_dedup.drop_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r.text[:20] for r in left) == sorted({t[:20] for _, t in rows})
+
+
 def test_groups_apart_in_a_bucket_are_compared_in_full(spark):
     """Of a chain of texts, only neighbours are alike, and the bucket's first and last member are far apart."""
     sets = {bytes([i]) * 16: np.arange(10 * i, 10 * i + 100, dtype=np.uint64) for i in range(1, 9)}
