@@ -121,6 +121,6 @@ def judge(pages: DataFrame, rules: DataFrame, listed: tuple[ListedRule, ...] = L
 def url_filter(spark: SparkSession, root: str) -> DataFrame:
     """Judge the URL of every page. A page shows the document whose number its path ends in, and takes its label."""
     pages, labels = (spark.read.parquet(f"{root}/{x}.parquet") for x in ("pages", "labels"))
-    shown = F.regexp_extract(path_of(F.col("url")), r"/(\d+)(\.\w+)?$", 1).try_cast("long").alias("doc_id")
+    shown = F.regexp_extract(path_of(F.col("url")), r"/(\d+)(\.\w+)?/?$", 1).try_cast("long").alias("doc_id")
     poor = labels.filter("quality is not null").groupBy("doc_id").agg((F.max("quality") == 0).alias("blocked"))
     return judge(pages, mine(pages.select("url", shown).join(poor, "doc_id").select("url", "blocked")))

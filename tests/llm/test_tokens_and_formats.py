@@ -132,3 +132,12 @@ def test_url_rules(spark):
         ("b.com", "", None, "allow"), ("bad.org", "/ads/7", None, "block"),
     ]
     assert url_filter.mine(spark.createDataFrame([], "url string, blocked boolean")).count() == 0
+
+
+def test_labels_reach_urls_that_end_in_a_slash(spark, tmp_path):
+    """Poor documents are all shown on one made-up site."""
+    pages = [(i, f"http://{'poor' if i < 40 else 'good'}.test/en/{i}/") for i in range(80)]
+    spark.createDataFrame(pages, "page_id long, url string").write.parquet(f"{tmp_path}/pages.parquet")
+    spark.createDataFrame([(i, int(i >= 40)) for i in range(80)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    verdicts = {r.page_id: r.verdict for r in url_filter.url_filter(spark, str(tmp_path)).collect()}
+    assert verdicts == {i: "block" if i < 40 else "allow" for i in range(80)}
