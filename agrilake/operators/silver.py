@@ -51,7 +51,7 @@ def haversine_km(lat1, lon1, lat2, lon2) -> F.Column:
     return 2 * EARTH_RADIUS_KM * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
 
 
-def _cells_around(lat, lon, max_km: float) -> F.Column:
+def cells_around(lat, lon, max_km: float) -> F.Column:
     """Grid cells (i, j) that can hold points within max_km of (lat, lon)."""
     km_per_deg = math.pi * EARTH_RADIUS_KM / 180.0
     di = int(math.ceil(max_km / (km_per_deg * GRID_DEG)))
@@ -77,7 +77,7 @@ def map_to_markets(markets: DataFrame, locations: DataFrame, max_km: float = 25.
         F.floor(F.col("lat") / GRID_DEG).cast("int").alias("i"), F.floor(F.col("lon") / GRID_DEG).cast("int").alias("j"),
     )
     located = markets.filter(F.col("lat").isNotNull() & F.col("lon").isNotNull())
-    cand = located.select("market_id", "lat", "lon", F.explode(_cells_around(F.col("lat"), F.col("lon"), max_km)).alias("c")).select(
+    cand = located.select("market_id", "lat", "lon", F.explode(cells_around(F.col("lat"), F.col("lon"), max_km)).alias("c")).select(
         "market_id", "lat", "lon", "c.i", "c.j"
     )
     located_locs = locs.filter(F.col("loc_lat").isNotNull() & F.col("loc_lon").isNotNull())

@@ -123,15 +123,23 @@ def standardize_price_numbers(spark: SparkSession, root: str) -> DataFrame:
     return price.unionByName(first).unionByName(station)
 
 
-def compare_feed_prices(spark: SparkSession, root: str) -> DataFrame:
-    """Current modal prices of the price and trade feeds side by side, per state, market, crop and day."""
-    keys = ["state", "market", "crop", "day"]
+SERIES_DAY = ["state", "market", "crop", "day"]
+
+
+def feed_medians(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Median current modal price per state, market, crop and day: price_modal of the price feed, trade_modal of trades."""
 
     def side(rows: DataFrame, state: str, market: str, crop: str, name: str) -> DataFrame:
         columns = [canonical_state(state).alias("state"), place_key(market).alias("market"), place_key(crop).alias("crop"), F.col("reported_date").alias("day")]
         keyed = rows.filter("modal_price is not null").select(*columns, "modal_price").filter("state <> '' and market <> '' and crop <> ''")
-        return keyed.groupBy(*keys).agg(F.median("modal_price").alias(name))
+        return keyed.groupBy(*SERIES_DAY).agg(F.median("modal_price").alias(name))
 
     left = side(prices.latest_price_rows(spark, root), "state_name", "market_name", "commodity_name", "price_modal")
     right = side(trades.latest_trade_rows(spark, root), "state", "apmc", "commodity", "trade_modal")
-    return left.join(right, keys).withColumn("difference", F.try_divide("trade_modal", "price_modal") - 1)
+    return left, right
+
+
+def compare_feed_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Current modal prices of the price and trade feeds side by side, per state, market, crop and day."""
+    left, right = feed_medians(spark, root)
+    return left.join(right, SERIES_DAY).withColumn("difference", F.try_divide("trade_modal", "price_modal") - 1)

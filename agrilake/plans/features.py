@@ -8,6 +8,7 @@ share one window partitioning, hence one shuffle.
 
 from __future__ import annotations
 
+import datetime as _dt
 import json
 import math
 
@@ -17,9 +18,13 @@ from pyspark.sql import functions as F
 from agrilake.functions.dates import ymd
 from agrilake.functions.hashing import sha256_hex
 from agrilake.operators.quality import assert_unique
-from agrilake.plans import silver
+from agrilake.operators.silver import prices_long
+from agrilake.operators.sinks import write_layer
+from agrilake.plans import futures, markets, prices, silver
+from agrilake.plans.audit import SERIES_DAY, feed_medians
 from agrilake.plans.common import DEFAULT_RUN_TS, work_dir
 from agrilake.plans.layers import stored
+from agrilake.storage import saved
 
 FEATURE_VERSION = "v1"
 
@@ -84,6 +89,33 @@ def forward_price_label(spark: SparkSession, root: str) -> DataFrame:
     return labels(silver.clean_prices_daily(spark, root, write=False))
 
 
+def filled_labels(spot: DataFrame, futures_prices: DataFrame, horizon: int = 7) -> DataFrame:
+    """The forward price change where a missing later price is taken from the crop's futures.
+
+    spot: state, market, crop, day, price and source. futures_prices: crop, day and price.
+    """
+    series = Window.partitionBy("state", "market", "crop").orderBy(F.unix_date("day")).rangeBetween(horizon, horizon)
+    ahead = F.max(F.struct("price", "source")).over(series)
+    later = futures_prices.select("crop", F.date_sub("day", horizon).alias("day"), F.col("price").alias("futures_price"))
+    both = spot.withColumn("ahead", ahead).join(later, ["crop", "day"], "left")
+    price = F.coalesce("ahead.price", "futures_price")
+    source = F.when(F.col("ahead").isNotNull(), F.col("ahead.source")).when(F.col("futures_price").isNotNull(), "ncdex")
+    return both.select(
+        *SERIES_DAY, F.col("price").alias("price_t"), F.col("source").alias("source_t"), price.alias("price_7d"), source.alias("source_7d"),
+        F.when(F.col("price") != 0, price / F.col("price") - 1).alias("target_pct_change_7d"),
+    )
+
+
+def label_filled_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Seven-day price changes from the price feed, its gaps filled by trades and, for the later day, by futures."""
+    feed, trade = feed_medians(spark, root)
+    both = feed.unionByName(trade, allowMissingColumns=True).groupBy(*SERIES_DAY).agg(F.max("price_modal").alias("feed"), F.max("trade_modal").alias("trade"))
+    spot = both.select(*SERIES_DAY, F.coalesce("feed", "trade").alias("price"), F.when(F.col("feed").isNotNull(), "agmarknet").otherwise("enam").alias("source"))
+    quote = F.when(F.col("unit") == "Rs/Quintal", F.col("price_value")).when(F.col("unit") == "Rs/Kg", F.col("price_value") * 100)
+    quotes = futures.load_futures_rows(spark, root).filter("contract_type = 'FUTCOM'").select(silver.place_key("crop_name").alias("crop"), F.col("date_utc").alias("day"), quote.alias("price"))
+    return filled_labels(spot, quotes.filter("price is not null").groupBy("crop", "day").agg(F.median("price").alias("price")))
+
+
 FEATURE_COLUMNS = [
     "feature_id", "market_id", "crop_id", "date_utc", "feature_version", "temp_lag_1", "temp_lag_7", "precip_cum_7",
     "temp_roll_30", "temp_std_30", "days_since_rain", "day_of_year", "doy_sin", "doy_cos", "percent_imputed",
@@ -103,7 +135,12 @@ def feature_rows(spark: SparkSession, root: str, feature_version: str = FEATURE_
 
 
 def _feature_rows(spark, root, feature_version, upstream_silver_version, run_ts) -> DataFrame:
-    lab = labels(silver.clean_prices_daily(spark, root, write=False))
+    return joined_features(spark, root, labels(silver.clean_prices_daily(spark, root, write=False)), feature_version, upstream_silver_version, run_ts)
+
+
+def joined_features(spark, root, lab: DataFrame, feature_version=FEATURE_VERSION, upstream_silver_version=silver.CLEANING_VERSION,
+                    run_ts=DEFAULT_RUN_TS) -> DataFrame:
+    """Labelled prices with the weather and season of their market and day."""
     wf = weather_features(silver.clean_weather_daily(spark, root, write=False))
     lineage = json.dumps(
         {
@@ -133,3 +170,41 @@ def build_price_features(spark: SparkSession, root: str, feature_version: str =
     back = spark.read.parquet(path)
     assert_unique(back, ["market_id", "crop_id", "date_utc"], "gold features")
     return back
+
+
+def refresh_table(table: str, rows: DataFrame) -> DataFrame:
+    """Bring a stored feature table to `rows` and return what changed in its prices and labels.
+
+    The table is partitioned by month, and only months in which any column of a row differs are written again.
+    """
+    spark, key = rows.sparkSession, ["market_id", "crop_id", "date_utc"]
+
+    def side(frame: DataFrame, name: str) -> DataFrame:
+        return frame.select(*key, F.struct("price_t", "target_pct_change_7d", F.xxhash64(*FEATURE_COLUMNS).alias("all")).alias(name))
+
+    old, new = F.col("old"), F.col("new")
+    pairs = side(spark.read.parquet(table), "old").join(side(rows, "new"), key, "full_outer")
+    changes = pairs.filter(~old["all"].eqNullSafe(new["all"])).transform(saved)
+    month = F.trunc("date_utc", "month").alias("month")
+    months = changes.select(month).distinct()
+    write_layer(rows.select("*", month).join(months, "month", "left_semi"), table, ["month"], sort_by=key)
+    emptied = months.join(rows.select(month).distinct(), "month", "left_anti").collect()  # a calendar's worth at most
+    for r in emptied:
+        rows.limit(0).write.mode("overwrite").parquet(f"{table}/month={r.month}")
+    change = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
+    differs = old.isNull() | new.isNull() | ~old["price_t"].eqNullSafe(new["price_t"]) | ~old["target_pct_change_7d"].eqNullSafe(new["target_pct_change_7d"])
+    values = [s[c].alias(f"{n}_{short}") for c, short in (("price_t", "price_t"), ("target_pct_change_7d", "target")) for s, n in ((old, "old"), (new, "new"))]
+    return changes.filter(differs).select(*key, change.alias("change"), *values)
+
+
+def refresh_price_features(spark: SparkSession, root: str, cut: _dt.datetime | None = None, table: str | None = None) -> DataFrame:
+    """Store the features as they were before the files from `cut` on landed, then bring the table up to date.
+
+    One row for each price or label that late files added, corrected or withdrew.
+    """
+    cut = cut or prices.early_cut(prices.price_lines(spark, root))
+    before = prices_long(prices.latest_prices_before(spark, root, cut), markets.build_market_master(spark, root, write=False))
+    table = table or work_dir(spark, "gold_features_by_month")
+    old = joined_features(spark, root, labels(before))
+    write_layer(old.withColumn("month", F.trunc("date_utc", "month")), table, ["month"], sort_by=["market_id", "crop_id", "date_utc"])
+    return refresh_table(table, feature_rows(spark, root))

@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 
 from agrilake.functions.hashing import sha256_hex
 from agrilake.functions.numbers import py_float_text
-from agrilake.functions.paths import month_folder
+from agrilake.functions.paths import month_folder, name_iso_date
 from agrilake.functions.text import filename_stem, utrim
 from agrilake.operators.dimensions import market_id_of
-from agrilake.plans import documents, markets
+from agrilake.plans import documents, markets, prices
 from agrilake.sources.html import query_param
+from agrilake.sources.landed import FILE_KEY
+from agrilake.sources.records import price_objects
 from agrilake.sources.tables import read_table
 
 PRICE_BASE_URL = "https://mandi-prices.example/SearchCmmMkt.aspx"
@@ -148,6 +150,42 @@ def plan_price_requests(spark: SparkSession, root: str, start: _dt.date = DEFAUL
     return grid.join(done, grid["url"] == done["done"], "left_anti")
 
 
+# Reference SQL (DuckDB) for finished price requests against the price records that landed.
+PRICE_REQUEST_OUTCOMES_SQL = r"""
+WITH asked AS (
+    SELECT CAST(try_strptime(url_decode(replace(regexp_extract(entry, '[?&]DateFrom=([^&#\s]*)', 1), '+', ' ')), '%d-%b-%Y') AS DATE) AS day,
+           trim(url_decode(replace(regexp_extract(entry, '[?&]Tx_CommodityHead=([^&#\s]*)', 1), '+', ' '))) AS commodity_name, true AS done, 0 AS n
+    FROM done_keys WHERE cache_name = 'price_urls'
+), landed AS (
+    SELECT CAST(try_strptime(regexp_extract(file_path, '([0-9]{4}-[0-9]{2}-[0-9]{2})[^/]*$', 1), '%Y-%m-%d') AS DATE),
+           trim(json_extract_string(trim(line, ' \t\n\r'), '$.commodity_name')), false, 1
+    FROM price_lines
+    WHERE json_valid(trim(line, ' \t\n\r')) AND json_type(trim(line, ' \t\n\r')) = 'OBJECT'
+), both_sides AS (SELECT * FROM asked UNION ALL SELECT * FROM landed)
+SELECT day, commodity_name, bool_or(done) AS done, sum(n)::BIGINT AS records,
+       CASE WHEN NOT bool_or(done) THEN 'unrecorded' WHEN sum(n) > 0 THEN 'landed' ELSE 'empty' END AS outcome
+FROM both_sides WHERE day IS NOT NULL AND commodity_name <> '' GROUP BY ALL
+"""
+
+
+def audit_price_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Per day and commodity, whether its price request is done and how many records landed for it.
+
+    `empty` requests are done but brought nothing; `unrecorded` records would be collected a second time.
+    """
+    asked = done_set(spark, root, "price_urls").select(
+        F.try_to_date(query_param("done", "DateFrom"), "dd-MMM-yyyy").alias("day"), utrim(query_param("done", "Tx_CommodityHead")).alias("commodity_name"),
+        F.lit(True).alias("done"), F.lit(0).alias("records"),
+    )
+    lines = prices.price_lines(spark, root).join(prices.stored_files(spark, root).select(*FILE_KEY), FILE_KEY, "left_semi")
+    landed = price_objects(lines).select(
+        name_iso_date("file_path").alias("day"), utrim(F.col("fields")["commodity_name"]).alias("commodity_name"), F.lit(False).alias("done"), F.lit(1).alias("records")
+    )
+    both = asked.unionByName(landed).filter("day is not null and commodity_name <> ''")
+    found = both.groupBy("day", "commodity_name").agg(F.max("done").alias("done"), F.sum("records").alias("records"))
+    return found.withColumn("outcome", F.when(~F.col("done"), "unrecorded").when(F.col("records") > 0, "landed").otherwise("empty"))
+
+
 def record_done(entries: DataFrame, done_path: str, cache_name: str) -> None:
     """Append newly finished keys to a done-set folder (one entry per line)."""
     entries.select(F.col(entries.columns[0]).alias("value")).write.mode("append").text(f"{done_path}/{cache_name}")

@@ -295,12 +295,22 @@ def history_in_runs(lines: DataFrame, cut: _dt.datetime) -> DataFrame:
     return both.select(*RUN_COLUMNS, F.when(F.col("ingest_job_id") == "run-1", 1).otherwise(2).alias("created_run"), ended.alias("superseded_run"))
 
 
+def early_cut(lines: DataFrame) -> _dt.datetime:
+    """A tenth of the time from the first landing to the last: some files land before it, most after."""
+    low, high = lines.agg(F.min("landed_at"), F.max("landed_at")).first()
+    return (low + (high - low) / 10).replace(microsecond=0) if low else DEFAULT_RUN_TS
+
+
+def latest_prices_before(spark: SparkSession, root: str, cut: _dt.datetime) -> DataFrame:
+    """Current price per business key as it was when only the files that landed before `cut` were there."""
+    early = stored_records(spark, root).filter(F.col("reject_reason").isNull() & (F.col("landed_at") < F.lit(cut).cast("timestamp_ntz")))
+    return version_rows(identified(early), PRICE_KEY, ARRIVAL_ORDER).filter((F.col("outcome") != "skipped") & F.col("is_latest"))
+
+
 def price_history_in_runs(spark: SparkSession, root: str, cut: _dt.datetime | None = None) -> DataFrame:
     """The price history built in two runs, each version compared with the history of a single run."""
     lines = price_lines(spark, root)
-    if cut is None:
-        low, high = lines.agg(F.min("landed_at"), F.max("landed_at")).first()
-        cut = (low + (high - low) / 10).replace(microsecond=0) if low else DEFAULT_RUN_TS
+    cut = cut or early_cut(lines)
     single = version_price_rows(spark, root).select(F.struct(*RUN_COLUMNS).alias("one"))
     both = history_in_runs(lines, cut)
     joined = both.join(single, both["row_id"] == F.col("one.row_id"), "left")

@@ -9,6 +9,7 @@ from agrilake.functions.dates import ymd
 from agrilake.functions.hashing import sha256_hex
 from agrilake.functions.text import canonical_state, place_key
 from agrilake.operators import silver as S
+from agrilake.operators.nearby import best_nearby
 from agrilake.operators.quality import assert_unique
 from agrilake.plans import futures as fut
 from agrilake.plans import markets as mk
@@ -163,6 +164,12 @@ def clean_prices_daily(spark: SparkSession, root: str, out: str | None = None, w
     return daily
 
 
+def compare_nearby_markets(spark: SparkSession, root: str, max_km: float = 50.0) -> DataFrame:
+    """For each market, crop and day, the nearby market with the best modal price and its gain over the own price."""
+    modal = clean_prices_daily(spark, root, write=False).filter("price_type = 'modal'").select("market_id", "crop_id", "date_utc", F.col("price_value").alias("price"))
+    return best_nearby(modal, mk.build_market_master(spark, root, write=False), max_km)
+
+
 def fill_by_source_priority(spark: SparkSession, root: str) -> DataFrame:
     """Modal price per state, market, crop and day from the price feed, else trades, else futures by crop and day."""
     p_latest = prices.version_price_rows(spark, root).filter("is_latest")

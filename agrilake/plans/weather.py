@@ -129,6 +129,34 @@ def convert_weather_units(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def forecast_errors(rows: DataFrame) -> DataFrame:
+    """How far forecasts were off from archived values, per measure and days ahead.
+
+    rows: typed daily values with their file. A location is a file's name, so places that share coordinates
+    stay apart. Where a day was archived twice, or forecast twice on one day, only what landed last counts.
+    """
+    measures = [m for m in WEATHER_MEASURES if m != "wind_direction_10m_dominant"]
+    name = last_part("file_path")
+    named = rows.withColumns({"location": F.regexp_replace(name, r"(_forecast)?\.json$", ""), "forecast": name.endswith("_forecast.json"), "issued": F.to_date("landed_at")})
+    last = F.max_by(F.struct(*measures), F.struct(*WEATHER_ORDER))
+    archive = named.filter(~F.col("forecast")).groupBy("location", "date").agg(last.alias("was"))
+    ahead = F.datediff("date", "issued")
+    forecasts = named.filter(F.col("forecast") & (ahead >= 0)).groupBy("location", "date", ahead.alias("lead_days")).agg(last.alias("said"))
+    sums = []
+    for m in measures:
+        was, said = F.col(f"was.{m}"), F.col(f"said.{m}")
+        both = was.isNotNull() & said.isNotNull()
+        means = [F.avg(F.when(both, x)).alias(n) for x, n in ((said, "mean_forecast"), (was, "mean_archive"), (F.abs(said - was), "mae"))]
+        sums.append(F.struct(F.lit(m).alias("measure"), F.count_if(both).alias("pairs"), *means))
+    per_lead = forecasts.join(archive, ["location", "date"]).groupBy("lead_days").agg(F.array(*sums).alias("found"))
+    return per_lead.select("lead_days", F.inline("found")).filter("pairs > 0").select("measure", "lead_days", "pairs", "mean_forecast", "mean_archive", "mae")
+
+
+def verify_weather_forecasts(spark: SparkSession, root: str) -> DataFrame:
+    """Errors of stored weather forecasts, once archive data for the same days has landed."""
+    return forecast_errors(typed_weather_rows(weather_files(spark, root)))
+
+
 def expand_weather_series(spark: SparkSession, root: str) -> DataFrame:
     """Daily rows from (start, end, interval, value arrays) responses built from each landing."""
     from agrilake.operators.series import expand_daily_series, responses_from_rows
