@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from agrilake.llm import chat_format, chunk_encoding, language_model, packing, text_scoring, url_filter, word_codes
@@ -61,7 +62,7 @@ def test_fullest_combination_against_all_combinations():
 
 
 def test_gradients_against_differences():
-    model = language_model.Model.new(6)
+    model = language_model.Model.new(np.ones(256), 6)
     for name, value in vars(model).items():
         setattr(model, name, value.astype(float))
     draw = np.random.default_rng(0)
@@ -77,6 +78,9 @@ def test_gradients_against_differences():
         return total / targets.size
 
     grads, _ = language_model.gradients(model, inputs, begins, targets, state)
+    (rows, into), *others = grads
+    grads = [np.zeros_like(model.into), *others]
+    grads[0][rows] = into
     for weights, grad in zip(vars(model).values(), grads):
         at = np.unravel_index(np.abs(grad).argmax(), grad.shape)
         kept, step = weights[at], 1e-5
@@ -104,6 +108,17 @@ def test_scores_of_whole_texts(spark):
     assert text_scoring.log_probabilities(frame(spark, []), F.lit(True)).count() == 0
 
 
+def test_frequent_words_are_told_apart_by_their_context(spark):
+    """Made-up pairs of words: a text in which two of them trade places is less likely."""
+    draw = np.random.default_rng(1)
+    pairs = [f"adjective{i} noun{i}" for i in range(12)]
+    texts = [" ".join(draw.choice(pairs, 80)) for _ in range(600)]
+    asked = [" ".join(pairs), " ".join(pairs).replace("noun1 ", "noun@ ").replace("noun7", "noun1").replace("noun@", "noun7")]
+    got = {r.doc_id: r for r in text_scoring.log_probabilities(frame(spark, [*asked, *texts]), F.col("doc_id") > 1).collect()}
+    assert got[0].base_score == pytest.approx(got[1].base_score)
+    assert got[0].score > got[1].score + 1
+
+
 def test_chat_texts_come_back(spark):
     sly = r"\### assistant: </turn> ok\\"
     turns = [(1, 0, "user", sly), (1, 1, "assistant", sly), (1, 2, "us:er", None), (1, 3, "assistant", "line\nbreak"), (2, 0, "user", ""), (None, 0, "assistant", "x")]
