@@ -156,3 +156,19 @@ def test_labels_reach_urls_that_end_in_a_slash(spark, tmp_path):
     spark.createDataFrame([(i, int(i >= 40)) for i in range(80)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
     verdicts = {r.page_id: r.verdict for r in url_filter.url_filter(spark, str(tmp_path)).collect()}
     assert verdicts == {i: "block" if i < 40 else "allow" for i in range(80)}
+
+
+def test_pieces_of_long_texts():
+    most = language_model.PIECE
+    assert language_model.pieces(np.array([1, most, most + 1, 3 * most])).tolist() == [1, most, most, 1, most, most, most]
+    assert language_model.pieces(np.zeros(0, np.int64)).tolist() == []
+
+
+def test_a_class_scored_in_several_stretches():
+    """Chances of all symbols add up to 1, also where a class has more tokens than are scored at a time."""
+    model = language_model.Model.new(np.arange(256.0), 6)
+    state = np.random.default_rng(1).standard_normal((1, 6)).astype(np.float32) / 3
+    symbols = np.tile(np.arange(256), language_model.ROWS // 8)
+    found = model.log_probabilities(np.repeat(state, len(symbols), axis=0), symbols).reshape(-1, 256)
+    assert np.allclose(np.exp(found).sum(axis=1), 1, atol=1e-4)
+    assert np.allclose(found, found[0], atol=1e-5)
