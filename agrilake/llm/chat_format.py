@@ -1,9 +1,7 @@
-"""Chat formatting by prefix-target expansion: every assistant turn is an example of its own.
+"""Chat formatting by prefix-target expansion: every assistant turn becomes an example of its own.
 
-An example is the conversation up to and including one reply, and only that reply is trained on. Each
-turn is written once; an example says where in the written conversation it ends and where its loss mask
-lies. So a conversation of n turns takes n rows rather than the square of n, and `example_texts` writes
-examples out in full where they are wanted.
+An example is the text of the conversation up to and including one reply, and only that reply is trained
+on. So a conversation's first turns are written again for each of its replies, as a model sees them.
 
 A turn is written as `### role: text</turn>` and a line break. A backslash goes before each backslash,
 `###` and `</turn>` inside a text, and before colons in a role, so any text can be read back.
@@ -21,7 +19,8 @@ from pyspark.sql import functions as F
 
 CONTROL = r"(\\|###|</turn>)"
 CONTROL_IN_ROLE = r"(\\|###|</turn>|:)"
-TURN = re.compile(r"### ((?:[^\\:]|\\.)*): ((?:[^\\]|\\.)*)</turn>\n", re.DOTALL)
+END = "</turn>\n"
+TURN = re.compile(r"### ((?:[^\\:]|\\.)*+): ((?:[^\\<]|\\.|<(?!/turn>))*+)</turn>\n", re.DOTALL)
 ESCAPED = re.compile(r"\\(.)", re.DOTALL)
 
 
@@ -34,69 +33,60 @@ def unescape(text: str) -> str:
 
 
 def examples(conversations: DataFrame) -> DataFrame:
-    """One row for each turn: how it is written and, for an assistant's, the example that it ends.
+    """One row for each reply: the conversation's text up to its end, and where the reply lies in that text.
 
     conversations: conv_id, turn, role and text; other columns are not read. Turns go by their number, then
-    role, then text; repeated rows are turns of their own. Null roles and texts are empty. `context_chars`
-    counts the characters before the turn. `loss_start` and `loss_end` bound the reply in the example's text,
-    and `example` numbers it from 0; all three are null for other roles.
+    role, then text; repeated rows are turns of their own. Null roles and texts are empty. `example` numbers a
+    conversation's rows from 0. `loss_start` and `loss_end` bound the reply. Where the last turn is no reply, one more
+    row holds the whole conversation and has no bounds, so that no turn is lost.
     """
     head = F.concat(F.lit("### "), escaped(F.col("role"), CONTROL_IN_ROLE), F.lit(": "))
-    body = escaped(F.col("text"))
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
-    before = order.rowsBetween(Window.unboundedPreceding, -1)
-    reply = F.col("role") == "assistant"
-    rows = conversations.select("conv_id", "turn", "role", "text", head.alias("head"), body.alias("body"))
-    rows = rows.withColumn("written", F.concat("head", "body", F.lit("</turn>\n")))
-    context = F.coalesce(F.sum(F.length("written")).over(before), F.lit(0))
-    start = context + F.length("head")
-    return rows.select(
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    turns = conversations.select("conv_id", "turn", "role", "text", head.alias("head"), escaped(F.col("text")).alias("body"))
+    turns = turns.withColumn("written", F.concat("head", "body", F.lit(END))).withColumn("reply", F.coalesce(F.col("role") == "assistant", F.lit(False)))
+    rows = turns.select(
         "conv_id",
-        "turn",
-        (F.row_number().over(order) - 1).alias("place"),
-        "written",
-        context.alias("context_chars"),
-        F.when(reply, F.coalesce(F.count(F.when(reply, 1)).over(before), F.lit(0))).alias("example"),
-        F.when(reply, start).alias("loss_start"),
-        F.when(reply, start + F.length("body")).alias("loss_end"),
+        "reply",
+        F.length("body").alias("chars"),
+        F.collect_list("written").over(so_far).alias("turns"),
+        (F.count(F.when(F.col("reply"), 1)).over(so_far) - F.col("reply").cast("int")).alias("example"),
+        F.lead(F.lit(False), 1, True).over(order).alias("last"),
     )
+    rows = rows.filter("reply or last").withColumn("text", F.array_join("turns", ""))
+    end = F.when(F.col("reply"), F.length("text") - len(END))
+    return rows.select("conv_id", "example", "text", (end - F.col("chars")).alias("loss_start"), end.alias("loss_end"))
 
 
 def example_texts(rows: DataFrame) -> DataFrame:
-    """Examples in full: conv_id, example, text, loss_start and loss_end, from rows of `examples`.
-
-    A long conversation's text is repeated for each of its replies; filter `rows` by conversation first.
-    """
-    ends = rows.filter("example is not null").select("conv_id", F.col("place").alias("last"), "example", "loss_start", "loss_end")
-    turns = rows.select(F.col("conv_id").alias("owner"), "place", "written")
-    joined = ends.join(turns, F.col("conv_id").eqNullSafe(F.col("owner")) & (F.col("place") <= F.col("last")))
-    text = F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("place", "written"))), lambda x: x["written"]), "")
-    return joined.groupBy("conv_id", "example", "loss_start", "loss_end").agg(text.alias("text"))
+    """The rows of `examples` to train on: those that end in a reply."""
+    return rows.filter("loss_end is not null")
 
 
 class Reader:
-    """Digests of one conversation, read back from what was written, turn by turn."""
+    """Digests of one conversation, read back from its examples. The last one holds all turns."""
 
     def __init__(self, conv_id: int | None):
-        self.conv_id, self.turns, self.chars, self.loss_chars = conv_id, 0, 0, 0
-        self.all, self.loss = hashlib.sha256(), hashlib.sha256()
-
-    def add(self, written: str, context: int, start: int | None, end: int | None) -> None:
-        role, text = map(unescape, TURN.fullmatch(written).groups())
-        self.turns += 1
-        self.chars += len(written)
-        self.all.update(f"{role}\n{text}\n".encode())
+        self.conv_id, self.chars, self.loss_chars, self.loss, self.text = conv_id, 0, 0, hashlib.sha256(), ""
+
+    def add(self, text: str, start: int | None, end: int | None) -> None:
+        self.text = text
+        self.chars += len(text)
         if start is not None:
-            trained = unescape(written[start - context : end - context])
+            trained = unescape(text[start:end])
             self.loss_chars += len(trained)
             self.loss.update(trained.encode())
 
     def row(self) -> tuple:
-        return self.conv_id, self.turns, self.all.hexdigest(), self.loss_chars, self.loss.hexdigest(), self.chars
+        turns, digest = 0, hashlib.sha256()
+        for turns, turn in enumerate(TURN.finditer(self.text), 1):
+            role, text = map(unescape, turn.groups())
+            digest.update(f"{role}\n{text}\n".encode())
+        return self.conv_id, turns, digest.hexdigest(), self.loss_chars, self.loss.hexdigest(), self.chars
 
 
 def read_back(rows: DataFrame) -> DataFrame:
-    """Counts and digests of each conversation, from rows of `examples`. Turns stream by, so long ones fit."""
+    """Counts and digests of each conversation, from rows of `examples`. `formatted_chars` counts all its examples."""
     columns = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
     kind = rows.schema["conv_id"].dataType.simpleString()
 
@@ -104,11 +94,12 @@ def read_back(rows: DataFrame) -> DataFrame:
         now, done = None, []
         for batch in batches:
             id_type = batch.schema.field("conv_id").type
-            for conv_id, *turn in zip(*(batch[x].to_pylist() for x in ("conv_id", "written", "context_chars", "loss_start", "loss_end"))):
+            for conv_id, *example in zip(*(batch[x] for x in ("conv_id", "text", "loss_start", "loss_end"))):
+                conv_id = conv_id.as_py()
                 if now is None or now.conv_id != conv_id:
                     done += [now.row()] if now else []
                     now = Reader(conv_id)
-                now.add(*turn)
+                now.add(*(x.as_py() for x in example))
             if done:
                 yield table(done, id_type)
                 done = []
@@ -119,8 +110,8 @@ def read_back(rows: DataFrame) -> DataFrame:
         ids, *rest = zip(*found)
         return pa.RecordBatch.from_arrays([pa.array(ids, id_type), *map(pa.array, rest)], columns)
 
-    sorted_rows = rows.sortWithinPartitions("conv_id", "place")  # the window has dealt conversations to partitions
-    return sorted_rows.mapInArrow(run, f"conv_id {kind}, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long")
+    # The window has dealt conversations to partitions and put their turns in order.
+    return rows.mapInArrow(run, f"conv_id {kind}, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long")
 
 
 def formatted_conversations(conversations: DataFrame) -> DataFrame:

@@ -134,6 +134,16 @@ def test_chat_texts_come_back(spark):
     assert full[1].text.startswith(full[0].text) and len(full) == 2
 
 
+def test_every_reply_follows_the_whole_conversation_before_it(spark):
+    """Made-up turns; the last one gets no reply."""
+    turns = [(1, i, role, f"<said> {i}") for i, role in enumerate(["system", "user", "assistant", "user", "assistant", "user"])]
+    rows = chat_format.examples(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"))
+    written = [f"### {role}: {text}</turn>\n" for _, _, role, text in turns]
+    got = [(r.example, r.text, r.text[slice(r.loss_start, r.loss_end)] if r.loss_end else None) for r in rows.orderBy("example").collect()]
+    assert got == [(0, "".join(written[:3]), "<said> 2"), (1, "".join(written[:5]), "<said> 4"), (2, "".join(written), None)]
+    assert chat_format.read_back(rows).first().formatted_chars == sum(len(text) for _, text, _ in got)
+
+
 def test_url_rules(spark):
     urls = [None, "", "no scheme", "HTTP://WWW.Example.COM/en/a?x", "http://example.com/en/a", "http://a.net/fr/1", "https://x.org", "http://b.com?q=/", "http://bad.org/ads/7"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
