@@ -119,6 +119,13 @@ def test_frequent_words_are_told_apart_by_their_context(spark):
     assert got[0].score > got[1].score + 1
 
 
+def test_every_training_document_is_learned_from():
+    sizes, learn = np.full(3000, 500), np.arange(3000) % 5 > 0
+    rounds = text_scoring.lessons(7, sizes, learn)
+    assert np.array_equal(np.sort(np.concatenate(rounds)), np.flatnonzero(learn))
+    assert np.array_equal(np.unique(np.concatenate(text_scoring.lessons(7, sizes[:9], learn[:9]))), np.flatnonzero(learn[:9]))
+
+
 def test_chat_texts_come_back(spark):
     sly = r"\### assistant: </turn> ok\\"
     turns = [(1, 0, "user", sly), (1, 1, "assistant", sly), (1, 2, "us:er", None), (1, 3, "assistant", "line\nbreak"), (2, 0, "user", ""), (None, 0, "assistant", "x")]
