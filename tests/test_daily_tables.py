@@ -50,6 +50,19 @@ def test_prices_of_varieties_merge_to_their_median(spark):
     assert got == {"modal": (20.0, "Rs/Quintal"), "arrival": (5.0, "Tonnes")}
 
 
+def test_a_merged_price_has_the_newest_landing_of_its_rows(spark):
+    """All prices of a day are merged at once, yet each has the time of the rows that hold it."""
+    times = [dt.datetime(2024, 6, day) for day in (2, 3, 4)]
+    rows = [(10.0, 1.0, times[0]), (20.0, None, times[1]), (None, None, times[2])]
+    latest = spark.createDataFrame(rows, "modal_price double, arrivals double, landed_at timestamp_ntz").select(
+        "*", F.lit("Goa").alias("state_name"), F.lit("North").alias("district_name"), F.lit("Mapusa").alias("market_name"),
+        F.lit("Rice").alias("commodity_name"), F.lit(D).alias("reported_date"), F.lit(None).cast("double").alias("min_price"), F.lit(None).cast("double").alias("max_price"),
+    )
+    markets = spark.range(1).select(sha256_hex(F.lit("goa|north|mapusa")).alias("market_id"))
+    got = {r.price_type: (r.price_value, r.source_ts) for r in S.prices_long(latest, markets, dated=True).collect()}
+    assert got == {"modal": (15.0, times[1]), "arrival": (1.0, times[0])}
+
+
 def test_weather_of_one_day_merges_by_median_and_mode(spark):
     rows = [("f1", 20.0, 90.0), ("f2", 22.0, 180.0), ("f3", 30.0, 180.0), ("f4", None, None)]
     frame = spark.createDataFrame(rows, "file_id string, temperature_2m_mean double, wind_direction_10m_dominant double")
