@@ -108,3 +108,19 @@ def test_history_matches_sequential_model(spark, data_dir, folder):
     assert got == expect
     latest = [r for r in got_rows if r.is_latest]
     assert len(latest) == sum(1 for v in expect.values() if v[1] is None)
+
+
+def test_versions_sort_rows_once_and_no_record_map_is_shuffled(spark, capsys):
+    record = '{"state_name": "A", "market_name": "M", "commodity_name": "C", "reported_date": "2024-06-01"}'
+    landed = dt.datetime(2024, 6, 2)
+    lines = spark.createDataFrame([("f", 1, record, landed)], "file_path string, line_no int, line string, landed_at timestamp_ntz")
+    files = spark.createDataFrame([("f", landed, "id")], "file_path string, landed_at timestamp_ntz, file_id string")
+    typed = prices.typed_records(lines, files)
+    spark.conf.set("spark.sql.debug.maxToStringFields", 500)
+    typed.explain("formatted")
+    spark.conf.unset("spark.sql.debug.maxToStringFields")
+    shuffled = re.findall(r"Exchange\nInput \[\d+\]: \[(.*?)\]", capsys.readouterr().out)
+    assert shuffled and not any("fields#" in x for x in shuffled)
+    rows = spark.createDataFrame(typed.collect(), typed.schema)
+    prices.version_rows(prices.identified(rows), prices.PRICE_KEY, prices.ARRIVAL_ORDER).explain()
+    assert len(re.findall(r"\bSort \[", capsys.readouterr().out)) == 1
