@@ -218,6 +218,16 @@ def labelled_texts():
     return rows
 
 
+def test_toxicity_sample_is_small():
+    """A text's features take two bytes each, with little on top, and come back as they were."""
+    for bits in (12, 20):
+        for found in (np.arange(0, 1 << bits, 3, dtype=np.int32), np.array([(1 << bits) - 1], np.int32), np.zeros(0, np.int32)):
+            data = toxicity.packed(found, bits)
+            assert len(data) <= 2 * len(found) + 64
+            back = toxicity.unpacked(data, bits)
+            assert back.dtype == np.int32 and back.tolist() == found.tolist()
+
+
 def test_toxicity_on_held_out_texts(spark, labelled_texts):
     rows = spark.createDataFrame(labelled_texts, "doc_id long, text string, label int")
     weights = toxicity.fit(rows.filter("doc_id < 400"))
